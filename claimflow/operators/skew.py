@@ -1,0 +1,48 @@
+"""Joins that stay balanced when one key carries a large share of the rows.
+
+A headline can hold a third of all messages.  A plain shuffle join would send
+all of its rows to one task.  ``lookup_join`` finds such hot keys with one
+cheap aggregation, joins their rows against a broadcast of the matching lookup
+rows (at most ``1 / hot_share`` keys, so the broadcast has a proven bound), and
+joins every other row with an ordinary shuffle join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A key is hot when it carries at least this share of the left rows.
+DEFAULT_HOT_SHARE = 0.01
+# ... and at least this many rows; smaller inputs need no special path.
+DEFAULT_HOT_MIN_ROWS = 100_000
+
+
+def hot_keys(
+    df: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE,
+    min_rows: int = DEFAULT_HOT_MIN_ROWS,
+) -> list:
+    """Keys holding at least ``hot_share`` of the rows (never more than 1/hot_share)."""
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).count()
+    total = df.count()
+    limit = max(int(total * hot_share), min_rows)
+    return [r[0] for r in counts.where(F.col("count") >= limit).select(key).collect()]
+
+
+def lookup_join(
+    left: DataFrame, right: DataFrame, key: str, how: str = "left",
+    hot_share: float = DEFAULT_HOT_SHARE, min_rows: int = DEFAULT_HOT_MIN_ROWS,
+) -> DataFrame:
+    """Join ``left`` to ``right``, whose ``key`` is unique, keeping every left row.
+
+    Rows of hot keys take a broadcast join against the few lookup rows they
+    need; the rest take a shuffle join.  The result is the same as
+    ``left.join(right, key, how)``.
+    """
+    hot = hot_keys(left, key, hot_share, min_rows)
+    if not hot:
+        return left.join(right, key, how)
+    is_hot = F.col(key).isin(hot)
+    hot_rows = left.where(is_hot).join(F.broadcast(right.where(is_hot)), key, how)
+    cold_rows = left.where(~is_hot | F.col(key).isNull()).join(right, key, how)
+    return hot_rows.unionByName(cold_rows)
