@@ -65,54 +65,74 @@ def distinct_titles(articles: DataFrame) -> DataFrame:
     )
 
 
-def latest_by_title(articles: DataFrame) -> DataFrame:
-    """The last message per exact title, with its write count and first time.
+def title_state(articles: DataFrame) -> DataFrame:
+    """Mergeable per-title state: last content, last and first position, count.
 
-    A single aggregation with map-side partial results, so a title carrying
-    a large share of the messages is pre-reduced in every task.
+    One aggregation with map-side partial results, so a title carrying a large
+    share of the messages is pre-reduced in every task.  States of disjoint
+    message sets combine with ``merge_states``.
     """
     order = message_order()
     return (
         articles.where(F.col("title").isNotNull())
         .groupBy("title")
         .agg(
-            F.max_by(F.struct("content", "partition", "offset", "timestamp"), order).alias("last"),
-            F.min(order).alias("first"),
+            F.max_by("content", order).alias("content"),
+            F.max(order).alias("last_order"),
+            F.min(order).alias("first_order"),
             F.count(F.lit(1)).alias("version"),
         )
-        .select(
-            "title",
-            "last.content",
-            "last.partition",
-            "last.offset",
-            "last.timestamp",
-            F.col("first.timestamp").alias("first_timestamp"),
-            F.col("first").alias("first_order"),
-            "version",
-        )
     )
 
 
-def rating_table(articles: DataFrame, ratings: DataFrame) -> DataFrame:
-    """One row per exact title: last content, write count and its rating.
+def merge_states(*states: DataFrame) -> DataFrame:
+    """Combine title states: the later last message wins, counts add up."""
+    union = states[0]
+    for s in states[1:]:
+        union = union.unionByName(s)
+    return union.groupBy("title").agg(
+        F.max_by("content", "last_order").alias("content"),
+        F.max("last_order").alias("last_order"),
+        F.min("first_order").alias("first_order"),
+        F.sum("version").alias("version"),
+    )
 
-    ``ratings`` has one row per ``query`` with its ``rating``; titles without
-    one are rated Unknown.  Both sides are unique per key, so the join is a
-    plain equi-join.
-    """
-    latest = latest_by_title(articles)
-    joined = latest.join(
-        ratings.select(F.col("query").alias("title"), "rating"), "title", "left"
+
+def latest_by_title(articles: DataFrame) -> DataFrame:
+    """The last message per exact title, with its write count and first time."""
+    return title_state(articles).select(
+        "title",
+        "content",
+        F.col("last_order.partition").alias("partition"),
+        F.col("last_order.offset").alias("offset"),
+        F.col("last_order.timestamp").alias("timestamp"),
+        F.col("first_order.timestamp").alias("first_timestamp"),
+        "first_order",
+        "version",
     )
+
+
+def rate_state(state: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The rating table from title state: every title with its rating (default Unknown).
+
+    ``ratings`` has one row per ``query`` with its ``rating``; both sides are
+    unique per key, so the join is a plain equi-join.
+    """
+    joined = state.join(ratings.select(F.col("query").alias("title"), "rating"), "title", "left")
     return joined.select(
         "title",
         "content",
         F.coalesce("rating", F.lit(UNKNOWN)).alias("fake_news_rating"),
-        "version",
+        F.col("version").cast("bigint").alias("version"),
         "first_order",
     )
 
 
+def rating_table(articles: DataFrame, ratings: DataFrame) -> DataFrame:
+    """One row per exact title: last content, write count and its rating."""
+    return rate_state(title_state(articles), ratings)
+
+
 def attach_rating(articles: DataFrame, ratings: DataFrame) -> DataFrame:
     """Every article row with the rating of its exact title, default Unknown."""
     lookup = ratings.select(F.col("query").alias("title"), F.col("rating").alias("fake_news_rating"))
