@@ -61,8 +61,39 @@ def lemma_map(forms: Mapping[str, str]) -> Column:
     )
 
 
-def lemmatize(tokens: Column, lemmas: Column) -> Column:
-    """Replace each token found (case-sensitively) in the ``lemmas`` map."""
+class LemmaLookup:
+    """Case-sensitive form -> lemma lookup for a bounded dictionary.
+
+    A hash-set test (``isin`` becomes ``InSet``) passes only dictionary forms;
+    those are looked up in a small literal map chosen by the token's length,
+    so no token scans the whole dictionary.
+    """
+
+    def __init__(self, forms: Mapping[str, str]):
+        self.forms = dict(forms)
+        by_len: dict[int, dict[str, str]] = {}
+        for k, v in self.forms.items():
+            by_len.setdefault(len(k), {})[k] = v
+        self.by_len = by_len
+
+    def __call__(self, token: Column) -> Column:
+        if not self.forms:
+            return token
+        n = F.length(token)
+        found = None
+        for size, part in sorted(self.by_len.items()):
+            hit = F.try_element_at(lemma_map(part), token)
+            found = F.when(n == size, hit) if found is None else found.when(n == size, hit)
+        return F.when(token.isin(list(self.forms)), found.otherwise(token)).otherwise(token)
+
+
+def lemmatize(tokens: Column, lemmas: "Column | LemmaLookup") -> Column:
+    """Replace each token found (case-sensitively) in the dictionary.
+
+    ``lemmas`` is a ``LemmaLookup`` or a literal form -> lemma map column.
+    """
+    if isinstance(lemmas, LemmaLookup):
+        return F.transform(tokens, lambda t: F.coalesce(lemmas(t), t))
     return F.transform(tokens, lambda t: F.coalesce(F.try_element_at(lemmas, t), t))
 
 
@@ -86,7 +117,7 @@ def clean_tokens(text: Column, stop_words: Iterable[str] | None = None) -> Colum
     return remove_stop_words(normalize(tokenize(text)), stop_words)
 
 
-def lemma_tokens(text: Column, lemmas: Column | None, stop_words: Iterable[str] | None = None) -> Column:
+def lemma_tokens(text: Column, lemmas: "Column | LemmaLookup | None", stop_words: Iterable[str] | None = None) -> Column:
     """Steps 1 to 4: lemmatized clean tokens of a text."""
     tokens = clean_tokens(text, stop_words)
     return lemmatize(tokens, lemmas) if lemmas is not None else tokens

@@ -6,7 +6,7 @@ only the vocabulary statistics shuffle, after a map-side partial count.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflow.functions import text as tx
@@ -24,8 +24,8 @@ def content_documents(articles: DataFrame) -> DataFrame:
     return with_content(articles).groupBy("content").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def lemma_column(forms: DataFrame) -> Column | None:
-    """A literal form->lemma map for a dictionary of checked, bounded size.
+def lemma_column(forms: DataFrame) -> tx.LemmaLookup | None:
+    """An inlined form->lemma lookup for a dictionary of checked, bounded size.
 
     Returns None for larger dictionaries; use ``lemmatize_by_join`` then.
     """
@@ -33,7 +33,7 @@ def lemma_column(forms: DataFrame) -> Column | None:
     if n > LITERAL_LEMMA_LIMIT:
         return None
     rows = forms.where(F.col("form").isNotNull()).select("form", "lemma").collect()
-    return tx.lemma_map({r["form"]: r["lemma"] for r in rows}) if rows else None
+    return tx.LemmaLookup({r["form"]: r["lemma"] for r in rows}) if rows else None
 
 
 def lemmatize_by_join(docs: DataFrame, key: str, tokens: str, forms: DataFrame, out: str) -> DataFrame:
