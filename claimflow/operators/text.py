@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimflow.config import storage_root
 from claimflow.functions import text as tx
 from claimflow.operators.articles import with_content
 
@@ -90,9 +91,12 @@ def rank_vocabulary(stats: DataFrame, size: int = DEFAULT_VOCAB_SIZE, min_df: in
 
     The cut-off count comes from a histogram of counts (one row per distinct
     count value), so only about ``size`` terms reach the final ordering, and
-    the 0-based rank is numbered over at most ``size`` rows.
+    the 0-based rank is numbered over at most ``size`` rows.  The term
+    statistics are checkpointed first, so the text behind them is processed
+    once for both passes.
     """
-    kept = stats.where(F.col("doc_freq") >= min_df)
+    storage_root(stats.sparkSession)
+    kept = stats.where(F.col("doc_freq") >= min_df).checkpoint()
     hist = kept.groupBy("count").agg(F.count(F.lit(1)).alias("terms")).orderBy(F.desc("count")).collect()
     cut, seen = None, 0
     for row in hist:
