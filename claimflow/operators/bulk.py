@@ -98,7 +98,6 @@ def write_bulk(lines: DataFrame, path: str, records_per_file: int = DEFAULT_RECO
 
 def read_bulk_files(spark, path: str) -> DataFrame:
     """Read written bulk files whole: one row per file with ``path`` and ``content``."""
-    raw = spark.read.text(path, wholetext=True)
-    return raw.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content")).withColumn(
-        "file_id", F.xxhash64("path")
-    )
+    from claimflow.sources.files import read_bulk
+
+    return read_bulk(spark, path)

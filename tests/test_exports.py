@@ -110,3 +110,14 @@ def test_bulk_round_trip_keeps_awkward_titles(spark):
     back = bk.import_pairs(bk.check_pairs(bk.pair_lines(files)))
     docs = sorted(((r["_id"], json.loads(r["doc"])["title"], json.loads(r["doc"])["content"]) for r in back.collect()), key=repr)
     assert docs == sorted(((t, t, None if i == 0 else f"c{i}") for i, t in enumerate(titles)), key=repr)
+
+
+def test_export_files_read_whole(spark):
+    from claimflow.sources.files import read_search_exports
+
+    folder = os.path.join(tempfile.mkdtemp(prefix="exports-"), "rating-index")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.json"), "w", encoding="utf-8") as f:
+        f.write(export([{"_id": "x", "fields": {"title": ["t"]}}]))
+    parsed = ex.parse_exports(read_search_exports(spark, folder)).collect()
+    assert [(r["index_name"], r["valid"], r["n_hits"]) for r in parsed] == [("rating-index", True, 1)]
