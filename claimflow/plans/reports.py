@@ -39,3 +39,45 @@ def rating_topic_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_weight_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histogram of all stored topic weights in buckets of width 0.1."""
     return rp.histogram(topic_record_rows(spark, data_dir), 0.1)
+
+
+def publisher_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews per fact-check publisher and verdict, over all good replies.
+
+    Every review of every claim counts; a review without a publisher name is
+    counted under 'Unknown Source'.
+    """
+    from claimflow.functions.verdicts import verdict
+    from claimflow.operators import claims as cl
+
+    good = cl.with_ok(read_table(spark, data_dir, "claim_responses")).where("ok")
+    reviews = good.select(F.explode(cl.claims_of(F.col("body"))).alias("c")).select(
+        F.explode("c.claimReview").alias("r")
+    )
+    return (
+        reviews.select(
+            F.coalesce(F.col("r.publisher.name"), F.lit(cl.NO_SOURCE)).alias("publisher"),
+            verdict(F.col("r.textualRating")).alias("verdict"),
+        )
+        .groupBy("publisher", "verdict")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
+def daily_verdict_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Article messages per UTC day and verdict of their title's rating.
+
+    Messages with a null title count as unverifiable (their rating is
+    Unknown); repeated deliveries count each time.
+    """
+    from claimflow.functions.verdicts import verdict
+    from claimflow.operators import articles as art
+    from claimflow.operators import claims as cl
+    from claimflow.plans.ratings import decoded_articles
+
+    rated = art.attach_rating(
+        decoded_articles(spark, data_dir), cl.first_rating(read_table(spark, data_dir, "claim_responses"))
+    )
+    return rated.groupBy(
+        F.to_date("timestamp").alias("day"), verdict(F.col("fake_news_rating")).alias("verdict")
+    ).agg(F.count(F.lit(1)).alias("n"))
