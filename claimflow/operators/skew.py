@@ -22,11 +22,19 @@ def hot_keys(
     df: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE,
     min_rows: int = DEFAULT_HOT_MIN_ROWS,
 ) -> list:
-    """Keys holding at least ``hot_share`` of the rows (never more than 1/hot_share)."""
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).count()
-    total = df.count()
-    limit = max(int(total * hot_share), min_rows)
-    return [r[0] for r in counts.where(F.col("count") >= limit).select(key).collect()]
+    """Keys holding at least ``hot_share`` of the rows (never more than 1/hot_share).
+
+    One partially aggregated pass counts rows per key; the total and the hot
+    keys are then read from those counts.
+    """
+    counts = df.groupBy(key).count().persist()
+    try:
+        total = counts.agg(F.sum("count")).first()[0] or 0
+        limit = max(int(total * hot_share), min_rows)
+        hot = counts.where(F.col(key).isNotNull() & (F.col("count") >= limit)).select(key).collect()
+    finally:
+        counts.unpersist()
+    return [r[0] for r in hot]
 
 
 def lookup_join(
