@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from claimflow.config import storage_root
 from claimflow.functions import text as tx
 from claimflow.operators.articles import with_content
+from claimflow.sources.tables import spread
 
 # Dictionaries up to this many forms are inlined as a literal map; larger ones
 # are applied with a join, since a literal map lookup scans its keys.
@@ -114,5 +115,9 @@ def rank_vocabulary(stats: DataFrame, size: int = DEFAULT_VOCAB_SIZE, min_df: in
 
 
 def corpus_rows(articles: DataFrame, forms: DataFrame) -> DataFrame:
-    """Every row with non-empty content, repeats kept, with its bigrams."""
-    return with_bigrams(with_content(articles), forms)
+    """Every row with non-empty content, repeats kept, with its bigrams.
+
+    Rows are spread over all task slots first when the input scans as fewer
+    partitions, since the text steps are the costly part.
+    """
+    return with_bigrams(spread(with_content(articles)), forms)

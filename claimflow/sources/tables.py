@@ -31,6 +31,20 @@ SCHEMAS = {
 }
 
 
+def spread(df: DataFrame, keys: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+    """Spread rows over all task slots when the input has fewer partitions.
+
+    A small table stored as one or two row groups scans as one or two tasks;
+    per-row text work would then use one or two cores.  Rows are
+    hash-partitioned on their identity columns (no sort, same placement on
+    a retry).  Large inputs already have many partitions and pass unchanged.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots, *keys)
+    return df
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
