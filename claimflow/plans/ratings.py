@@ -100,15 +100,14 @@ def verdict_counts(table: DataFrame) -> DataFrame:
 
 
 def share_of_total(counts: DataFrame) -> DataFrame:
-    """Add ``share = n / sum(n)``; the total is one small aggregate per group table."""
-    total = F.sum("n").over(_whole())
-    return counts.withColumn("share", F.col("n") / total)
+    """Add ``share = n / sum(n)``.
 
-
-def _whole():
-    from pyspark.sql import Window
-
-    return Window.partitionBy()
+    The total is a one-row aggregate joined to every group on a constant key,
+    a broadcast of exactly one row, so no single task sees all groups.
+    """
+    total = counts.agg(F.sum("n").alias("_total")).withColumn("_one", F.lit(1))
+    joined = counts.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
+    return joined.withColumn("share", F.col("n") / F.col("_total")).drop("_one", "_total")
 
 
 def headline_verdict_counts(spark: SparkSession, data_dir: str) -> DataFrame:
