@@ -100,14 +100,15 @@ def verdict_counts(table: DataFrame) -> DataFrame:
 
 
 def share_of_total(counts: DataFrame) -> DataFrame:
-    """Add ``share = n / sum(n)``.
+    """Add ``share = n / sum(n)`` over an already aggregated table.
 
-    The total is a one-row aggregate joined to every group on a constant key,
-    a broadcast of exactly one row, so no single task sees all groups.
+    ``counts`` has one row per group (a verdict or a rating text), so a window
+    over all of it is small; it also reads the upstream aggregation once,
+    where a separate total would compute it twice.
     """
-    total = counts.agg(F.sum("n").alias("_total")).withColumn("_one", F.lit(1))
-    joined = counts.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
-    return joined.withColumn("share", F.col("n") / F.col("_total")).drop("_one", "_total")
+    from pyspark.sql import Window
+
+    return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy()))
 
 
 def headline_verdict_counts(spark: SparkSession, data_dir: str) -> DataFrame:
