@@ -28,6 +28,8 @@ def storage_root(spark: SparkSession) -> str:
     required, because a machine-local folder is not visible to executors.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
+    if root and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if root:
