@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimflow.llm import language, packing, quality, records, toxicity
+from claimflow.llm import language, packing, quality, records, similar, toxicity
 from claimflow.llm.tables import read
 
 
@@ -42,3 +42,8 @@ def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens."""
     return packing.pack_documents(read(spark, data_dir, "documents"), word_tokenizer()).drop("ids")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the component of documents it is alike to."""
+    return similar.similar_documents(read(spark, data_dir, "documents"))
