@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from claimflow.llm import language, packing, quality, records, similar, toxicity
+from claimflow.llm import contamination, fluency, language, nearest, packing, quality, records, similar, toxicity
 from claimflow.llm.tables import read
 
 
@@ -47,3 +48,20 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the component of documents it is alike to."""
     return similar.similar_documents(read(spark, data_dir, "documents"))
+
+
+def contaminated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of documents that copy or rephrase a benchmark item."""
+    return contamination.contaminated_passages(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def document_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A language-model score for every document, from the n-gram counts of all others."""
+    return fluency.score_fluency(read(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one, with components as whole numbers."""
+    table = read(spark, data_dir, "embeddings").where("not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('inf'))")
+    vectors = table.select("vec_id", F.expr("transform(embedding, x -> floor(256 * double(x)))").alias("vector"))
+    return nearest.nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"))
