@@ -8,7 +8,7 @@ switch of language, are highest.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.llm.tables import fold
+from claimflow.llm.tables import carried, fold, with_results
 from claimflow.llm.words import ASCII_BREAKS, Words, split_words
 
 #: First code point of each range and its script; what lies outside has none.
@@ -33,7 +33,7 @@ _SCRIPT = np.array([_NAMES.index(name) for _, name in SCRIPTS])
 
 _BITS = 16
 UNKNOWN = "und"
-_RESULT = "doc_id long, held_out boolean, lang_pred string, score double, spans array<struct<lang: string, start: int, end: int>>"
+_RESULT = "lang_pred string, score double, spans array<struct<lang: string, start: int, end: int>>"
 
 
 def scripts(words: Words) -> np.ndarray:
@@ -172,8 +172,8 @@ def train_languages(docs: DataFrame, folds: int = 3, held_out: int = 1, limit: i
     return Profiles(languages, (logs - logs.mean(axis=1, keepdims=True)).astype(np.float32), allowed)
 
 
-def identify_languages(docs: DataFrame, profiles: Profiles, folds: int = 3, held_out: int = 1) -> DataFrame:
-    """Label every whole text: ``doc_id, held_out, lang_pred, score, spans``.
+def identify_languages(docs: DataFrame, profiles: Profiles, folds: int = 3, held_out: int = 1, carry: Sequence[str] = ()) -> DataFrame:
+    """Label every whole text: ``doc_id, held_out, lang_pred, score, spans``, then the columns ``carry`` as they are.
 
     Each row gets a label, also one that repeats an id. Other columns are not read.
     """
@@ -183,6 +183,6 @@ def identify_languages(docs: DataFrame, profiles: Profiles, folds: int = 3, held
         spans = pa.list_(pa.struct([("lang", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
         for batch in (b.slice(k, 2500) for b in batches for k in range(0, b.num_rows, 2500)):
             found = list(zip(*label_texts(batch.column("text"), model.value), strict=True))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), pa.array(found[0], pa.string()), pa.array(found[1], pa.float64()), pa.array(found[2], spans)], ["doc_id", "held_out", "lang_pred", "score", "spans"])
+            yield carried(batch, carry, lang_pred=pa.array(found[0], pa.string()), score=pa.array(found[1], pa.float64()), spans=pa.array(found[2], spans))
 
-    return docs.select("doc_id", (fold("doc_id", folds) == held_out).alias("held_out"), "text").mapInArrow(label, _RESULT)
+    return with_results(docs, label, fold("doc_id", folds) == held_out, _RESULT, carry)

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from claimflow.llm.tables import fold, labelled_sample
+from claimflow.llm.tables import carried, fold, labelled_sample, with_results
 from claimflow.llm.words import ngram_hashes, split_words
 
 #: Byte classes whose shares are statistics.
@@ -127,8 +127,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out:
     return fit_trees(rows, found["label"].to_numpy())
 
 
-def score_quality(docs: DataFrame, model: Trees, folds: int = 5, held_out: int = 0, threshold: float = 0.3) -> DataFrame:
-    """Score every whole text: ``doc_id, held_out, score, predicted``.
+def score_quality(docs: DataFrame, model: Trees, folds: int = 5, held_out: int = 0, threshold: float = 0.3, carry: Sequence[str] = ()) -> DataFrame:
+    """Score every whole text: ``doc_id, held_out, score, predicted``, then the columns ``carry`` as they are.
 
     Each row gets a score, also one with a null or empty text, or that repeats
     an id. Other columns are not read.
@@ -138,7 +138,6 @@ def score_quality(docs: DataFrame, model: Trees, folds: int = 5, held_out: int =
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = trees.value.score(statistics(batch.column("text")))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), pa.array(scores), pa.array((scores >= threshold).astype(np.int32))], ["doc_id", "held_out", "score", "predicted"])
+            yield carried(batch, carry, score=pa.array(scores), predicted=pa.array((scores >= threshold).astype(np.int32)))
 
-    rows = docs.select("doc_id", (fold("doc_id", folds) == held_out).alias("held_out"), "text")
-    return rows.mapInArrow(score, "doc_id long, held_out boolean, score double, predicted int")
+    return with_results(docs, score, fold("doc_id", folds) == held_out, "score double, predicted int", carry)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,3 +46,17 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, folds: int,
     )
     texts = docs.select("doc_id", "text").where("text is not null")
     return texts.join(F.broadcast(chosen), "doc_id").select("text", "label")
+
+
+def with_results(docs: DataFrame, function: Callable, held_out: Column, results: str, carry: Sequence[str]) -> DataFrame:
+    """``doc_id``, ``held_out``, what ``function`` adds from ``text``, and the columns ``carry``, in one pass."""
+    rows = docs.select("doc_id", held_out.alias("held_out"), "text", *(F.col(c).alias(f"kept_{c}") for c in carry))
+    kept = "".join(f", `kept_{c}` {docs.schema[c].dataType.simpleString()}" for c in carry)
+    found = rows.mapInArrow(function, f"doc_id long, held_out boolean, {results}{kept}")
+    return found.withColumnsRenamed({f"kept_{c}": c for c in carry})
+
+
+def carried(batch: pa.RecordBatch, carry: Sequence[str], **results: pa.Array) -> pa.RecordBatch:
+    """The rows that ``with_results`` expects."""
+    columns = {k: batch.column(k) for k in ("doc_id", "held_out")} | results | {f"kept_{c}": batch.column(f"kept_{c}") for c in carry}
+    return pa.RecordBatch.from_pydict(columns)
