@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflow.llm.tables import stored
-from claimflow.llm.words import ngram_hashes, split_words
+from claimflow.llm.words import ngram_hashes, pieces, split_words
 
 _SEED_BITS = 22  # of the filter that passes what may be a seed: half a megabyte, whatever the items
 MATCH, MISMATCH, GAP = 2, -1, 1
@@ -28,7 +28,7 @@ def _grams(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndar
 
 def _spot_seeds(table: DataFrame, key: str, size: int, passed: object = None) -> DataFrame:
     def spot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             row, place, gram = _grams(batch.column("text"), size)
             if passed is not None:
                 slot = (gram >> np.uint64(64 - _SEED_BITS)).astype(np.int64)
@@ -87,7 +87,7 @@ def contaminated_passages(docs: DataFrame, items: DataFrame, size: int = 3, leas
     spots = stored(spots.where("found > 1").drop("found", "band"), "spots")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(k, 500) for b in batches for k in range(0, b.num_rows, 500)):
+        for batch in pieces(batches):
             texts, tests = split_words(batch.column("text")), split_words(batch.column("item_text"))
             text_hashes, test_hashes, out = texts.hashes(), tests.hashes(), []
             for k, (low, high) in enumerate(zip(batch.column("low").to_pylist(), batch.column("high").to_pylist(), strict=True)):

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.llm.words import Words, ngram_hashes, split_words
+from claimflow.llm.words import Words, ngram_hashes, pieces, split_words
 
 
 def _grams(words: Words, order: int) -> list[np.ndarray]:
@@ -72,7 +72,7 @@ def score_fluency(docs: DataFrame, order: int = 2, backoff: float = 0.4, chunk_b
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             words = split_words(batch.column("text"))
             yield pa.RecordBatch.from_arrays([pa.array([len(words.data)]), pa.array([len(words.starts)])], ["bytes", "words"])
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.llm.tables import carried, fold, with_results
-from claimflow.llm.words import ASCII_BREAKS, Words, split_words
+from claimflow.llm.words import ASCII_BREAKS, Words, pieces, split_words
 
 #: First code point of each range and its script; what lies outside has none.
 SCRIPTS = [
@@ -148,7 +148,7 @@ def train_languages(docs: DataFrame, folds: int = 3, held_out: int = 1, limit: i
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
-        for batch in batches:
+        for batch in pieces(batches):
             languages = np.array(batch.column("lang").to_pylist(), object)
             for language in set(languages):
                 words = split_words(batch.column("text").filter(pa.array(languages == language)), ASCII_BREAKS)
@@ -159,9 +159,10 @@ def train_languages(docs: DataFrame, folds: int = 3, held_out: int = 1, limit: i
             at = np.flatnonzero(own)
             yield pa.RecordBatch.from_arrays([pa.array([language] * len(at), pa.string()), pa.array(at.astype(np.int32)), pa.array(own[at].astype(np.int64))], ["lang", "run", "n"])
 
-    usable = docs.select("doc_id", "text", "lang").where(F.col("text").isNotNull() & F.col("lang").isNotNull() & (fold("doc_id", folds) != held_out))
-    chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-    found = chosen.mapInArrow(count, "lang string, run int, n long").groupBy("lang", "run").agg(F.sum("n").alias("n")).toPandas()
+    usable = docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull() & (fold("doc_id", folds) != held_out))
+    chosen = usable.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)  # texts stay where they are
+    sample = usable.join(F.broadcast(chosen), "doc_id", "left_semi").select("text", "lang")
+    found = sample.mapInArrow(count, "lang string, run int, n long").groupBy("lang", "run").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(found["lang"].unique()) or [UNKNOWN]
     counts = np.zeros(((1 << _BITS) + len(_NAMES), len(languages)))
     counts[found["run"], np.searchsorted(languages, found["lang"])] = found["n"]
@@ -181,7 +182,7 @@ def identify_languages(docs: DataFrame, profiles: Profiles, folds: int = 3, held
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spans = pa.list_(pa.struct([("lang", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-        for batch in (b.slice(k, 2500) for b in batches for k in range(0, b.num_rows, 2500)):
+        for batch in pieces(batches):
             found = list(zip(*label_texts(batch.column("text"), model.value), strict=True))
             yield carried(batch, carry, lang_pred=pa.array(found[0], pa.string()), score=pa.array(found[1], pa.float64()), spans=pa.array(found[2], spans))
 

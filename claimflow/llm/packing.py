@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from claimflow.llm.tables import stored
 from claimflow.llm.tokens import encoder
+from claimflow.llm.words import pieces
 
 _PIECES = "doc_id long, piece int, start long, length int, ids_crc32 long, part int, place long, ids array<int>"
 
@@ -154,13 +155,13 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int) -> DataF
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part, seen = encoder(tokenizer), TaskContext.get().partitionId(), np.zeros(size + 1, np.int64)
-        for batch in (b.slice(k, 2000) for b in batches for k in range(0, b.num_rows, 2000)):
+        for batch in pieces(batches):
             ids, at = encode.encode(batch.column("text"))
             ids = np.insert(ids, at[1:], end_id).astype("<u4")
             tokens = np.diff(at) + 1
-            pieces = -(-tokens // size)
-            row = np.repeat(np.arange(len(tokens)), pieces)
-            piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            parts = -(-tokens // size)
+            row = np.repeat(np.arange(len(tokens)), parts)
+            piece = np.arange(len(row)) - np.repeat(np.cumsum(parts) - parts, parts)
             start = piece * size
             length = np.minimum(size, tokens[row] - start)
             ends = np.cumsum(length)
@@ -184,12 +185,12 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0, size: int =
     A null or empty text is a piece of one token. Rows that repeat an id are
     packed each; a null id stays null. No documents give no rows.
     """
-    pieces = stored(cut_pieces(docs, tokenizer, end_id, size), "pieces")
-    tallies = stored(pieces.groupBy("part", "length").agg(F.count("*").alias("pieces")), "tallies")
+    cut = stored(cut_pieces(docs, tokenizer, end_id, size), "pieces")
+    tallies = stored(cut.groupBy("part", "length").agg(F.count("*").alias("pieces")), "tallies")
     counts = np.zeros(size + 1, np.int64)
     for row in tallies.groupBy("length").agg(F.sum("pieces").alias("pieces")).collect():  # at most ``size`` rows
         counts[row.length] = row.pieces
-    places = pieces.sparkSession.sparkContext.broadcast(Places.of(plan_sequences(counts)))
+    places = cut.sparkSession.sparkContext.broadcast(Places.of(plan_sequences(counts)))
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = tallies.select("part", "length", F.coalesce(F.sum("pieces").over(earlier), F.lit(0)).alias("before"))
 
@@ -200,7 +201,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0, size: int =
         sequence, offset = places.value.find(length.to_numpy(), number.to_numpy())
         return pd.DataFrame({"sequence_id": sequence, "offset": offset})
 
-    found = pieces.join(before, ["part", "length"]).withColumn("found", find("length", F.col("place") + F.col("before")))
+    found = cut.join(before, ["part", "length"]).withColumn("found", find("length", F.col("place") + F.col("before")))
     return found.select("doc_id", "piece", "start", F.col("length").cast("long").alias("length"), "ids_crc32", "found.sequence_id", "found.offset", "ids")
 
 

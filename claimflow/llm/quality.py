@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from claimflow.llm.tables import carried, fold, labelled_sample, with_results
-from claimflow.llm.words import ngram_hashes, split_words
+from claimflow.llm.words import ngram_hashes, pieces, split_words
 
 #: Byte classes whose shares are statistics.
 CLASSES = {
@@ -118,7 +118,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out:
     width = statistics(pa.array([""])).shape[1]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             rows = pa.FixedSizeListArray.from_arrays(pa.array(statistics(batch.column("text")).ravel()), width).cast(pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([rows, batch.column("label").cast(pa.float64())], ["row", "label"])
 
@@ -136,7 +136,7 @@ def score_quality(docs: DataFrame, model: Trees, folds: int = 5, held_out: int =
     trees = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             scores = trees.value.score(statistics(batch.column("text")))
             yield carried(batch, carry, score=pa.array(scores), predicted=pa.array((scores >= threshold).astype(np.int32)))
 

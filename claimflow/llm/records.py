@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from claimflow.config import new_run_dir
 from claimflow.llm.tables import stored
 from claimflow.llm.tokens import encoder
+from claimflow.llm.words import pieces
 
 _HEAD, _SUM, _ID = 12, 4, 8  # bytes of a length and its checksum, of a checksum, of a document id
 _FILES = "path string, first_id long, records long, tokens long, width int"
@@ -86,7 +87,7 @@ def write_records(docs: DataFrame, tokenizer: str, end_id: int, file_bytes: int
             return pa.RecordBatch.from_pylist([row], schema=pa.schema([("path", pa.string()), ("first_id", pa.int64()), ("records", pa.int64()), ("tokens", pa.int64()), ("width", pa.int32())]))
 
         end = np.array([end_id], encode.width).tobytes()
-        for batch in batches:
+        for batch in pieces(batches):
             ids, at = encode.encode(batch.column("text"))
             for doc_id, start, stop in zip(batch.column("doc_id").to_pylist(), at[:-1].tolist(), at[1:].tolist(), strict=True):
                 record = frame(doc_id.to_bytes(_ID, "little", signed=True) + ids[start:stop].tobytes() + end)

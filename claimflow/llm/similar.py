@@ -4,8 +4,8 @@ Two sets whose overlap must be large share an element among the first few of
 each, whatever the order of elements. With rare shingles first, these few are
 seldom found elsewhere. Documents of the same size and the same first shingles
 form one group, which stands for them all in the join. Each shared shingle also
-bounds the overlap by what follows it, so most pairs of groups are dropped
-before the texts are read again.
+bounds the overlap by what follows it, so most groups are dropped before the
+texts are read again.
 
 A crowd of near copies would still give all pairs of its members. So each
 document is first compared with one other for each shared shingle. Only pairs
@@ -19,12 +19,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.llm.components import components
 from claimflow.llm.tables import stored
-from claimflow.llm.words import shingle_sets
+from claimflow.llm.words import pieces, shingle_sets
 
 _SLOT_BITS = 18
 
@@ -34,7 +35,7 @@ def shingle_frequencies(docs: DataFrame, words: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << _SLOT_BITS, np.int64)
-        for batch in batches:
+        for batch in pieces(batches):
             sets = shingle_sets(batch.column("text"), words)
             if sets:
                 total += np.bincount((np.concatenate(sets) >> np.uint64(64 - _SLOT_BITS)).astype(np.int64), minlength=len(total))
@@ -44,27 +45,34 @@ def shingle_frequencies(docs: DataFrame, words: int) -> np.ndarray:
     return parts.treeReduce(np.add, depth=3)
 
 
+def lists_of(arrays: list[np.ndarray]) -> pa.Array:
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, arrays)]).astype(np.int32), np.concatenate(arrays))
+
+
 def prefix_length(size: int, percent: int) -> int:
     """How many of a set's first elements must be looked at: one more than may be missing from the other."""
     return size - -(-percent * size // 100) + 1
 
 
-def prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
+def first_shingles(own: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """The rarest shingles of a set, as many as the join must look at."""
+    order = np.lexsort((own, counts[(own >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)]))
+    return own[order[: prefix_length(len(own), percent)]].view(np.int64) if len(own) else own.view(np.int64)
+
+
+def prefixes(docs: DataFrame, counts: Broadcast, words: int, percent: int) -> DataFrame:
     """Size, digest and first shingles of each document, the rarest first."""
-    counts = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(docs, words))
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(k, 2000) for b in batches for k in range(0, b.num_rows, 2000)):
+        for batch in pieces(batches):
             sizes, digests, keys, firsts = [], [], [], []
             for own in shingle_sets(batch.column("text"), words):
-                order = np.lexsort((own, counts.value[(own >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)]))
-                first = own[order[: prefix_length(len(own), percent)]].view(np.int64) if len(own) else own.view(np.int64)
+                first = first_shingles(own, counts.value, percent)
                 sizes.append(len(own))
                 digests.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest())
                 keys.append(hashlib.blake2b(first.tobytes() + len(own).to_bytes(8, "little"), digest_size=16).digest())
                 firsts.append(first)
-            lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, firsts)]).astype(np.int32), np.concatenate(firsts))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int32()), pa.array(digests, pa.binary()), pa.array(keys, pa.binary()), lists], ["doc_id", "size", "digest", "prefix_key", "prefix"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int32()), pa.array(digests, pa.binary()), pa.array(keys, pa.binary()), lists_of(firsts)], ["doc_id", "size", "digest", "prefix_key", "prefix"])
 
     return docs.select("doc_id", "text").mapInArrow(take, "doc_id long, size int, digest binary, prefix_key binary, prefix array<long>")
 
@@ -76,10 +84,20 @@ def _may_link(size: str, left: str, other_size: str, other_left: str, percent: i
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose sets overlap enough."""
-    left, right = (sets.select(F.col("doc_id").alias(k), F.col("shingles").alias(f"{k}_set")) for k in "ab")
-    shared = F.size(F.array_intersect("a_set", "b_set"))
-    return pairs.join(left, "a").join(right, "b").where(shared * (100 + percent) >= (F.size("a_set") + F.size("b_set")) * percent).select("a", "b")
+    """The pairs ``a, b`` whose sets overlap enough.
+
+    Only the first shingles are compared at first. What else two sets share
+    comes after the first shingles of one of them, which bounds the overlap.
+    """
+
+    def side(name: str, column: str) -> DataFrame:
+        return sets.select(F.col("doc_id").alias(name), F.col("size").alias(f"{name}_size"), F.col(column).alias(f"{name}_set"))
+
+    shared, least = F.size(F.array_intersect("a_set", "b_set")), (F.col("a_size") + F.col("b_size")) * percent
+    after = F.greatest(F.col("a_size") - F.size("a_set"), F.col("b_size") - F.size("b_set"))
+    near = pairs.join(side("a", "prefix"), "a").join(side("b", "prefix"), "b").where((shared + after) * (100 + percent) >= least).select("a", "b")
+    near = stored(near, "near")
+    return near.join(side("a", "shingles"), "a").join(side("b", "shingles"), "b").where(shared * (100 + percent) >= least).select("a", "b")
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -88,69 +106,73 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     Returns ``doc_id, n_shingles, component_id`` for each row: the size of its
     set of distinct ``words``-word shingles and the smallest id that links lead
     to. Documents without words link with nothing. A row without an id keeps
-    its size, has no component and links with nothing; rows that repeat an id
-    count as one document. Other columns are not read.
+    its size, has no component and links with nothing. Repeated rows are copies of
+    each other; an id is taken to name one text. Other columns are not read.
     """
-    known = stored(prefixes(docs, words, percent), "prefixes")
+    counts = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(docs, words))
+    known = stored(prefixes(docs, counts, words, percent), "prefixes")
     usable = known.where("doc_id is not null and size > 0")
     # Equal sets are one member, and members with equal first shingles are one group.
     members = stored(usable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.min("prefix_key").alias("prefix_key"), F.min("size").alias("size")), "members")
-    heads = members.groupBy("prefix_key").agg(F.min("doc_id").alias("doc_id"))
-    groups = known.select("doc_id", "prefix_key", "size", "prefix").join(heads, ["doc_id", "prefix_key"]).dropDuplicates(["prefix_key"])
-    posts = groups.select("prefix_key", "size", F.posexplode("prefix").alias("place", "shingle")).withColumn("left", F.col("size") - F.col("place"))
-
-    # The hub of a shingle is the group in which most of the set follows it: the most central one.
-    rank = F.struct(F.col("place"), F.col("prefix_key"))
-    shared = posts.groupBy("shingle").agg(F.count("*").alias("groups"), F.min(rank).alias("hub")).where("groups > 1").select("shingle", F.col("hub.prefix_key").alias("hub"))
-    posts = stored(posts.join(shared, "shingle").select("shingle", "prefix_key", "size", "left", "hub"), "posts")
-
-    # Kinds of posts, not posts, tell which documents have any partner, so their number stays small in a crowd.
-    kinds = posts.groupBy("shingle", "size", "left").agg(F.count("*").alias("groups"))
-    other = kinds.select("shingle", F.col("size").alias("size2"), F.col("left").alias("left2"))
-    same = (F.col("size") == F.col("size2")) & (F.col("left") == F.col("left2"))
-    paired = kinds.join(other, "shingle").where(_may_link("size", "left", "size2", "left2", percent) & (~same | (F.col("groups") > 1)))
-    posts = stored(posts.join(paired.select("shingle", "size", "left").distinct(), ["shingle", "size", "left"]), "posts")
-    crowds = members.groupBy("prefix_key").agg(F.count("*").alias("n"), F.min("doc_id").alias("head")).where("n > 1")
-    in_groups = members.join(crowds, "prefix_key").select("prefix_key", "doc_id", "head")
-    wanted = members.join(posts.select("prefix_key").union(in_groups.select("prefix_key")).distinct(), "prefix_key", "left_semi").select("doc_id")
+    heads = stored(members.groupBy("prefix_key").agg(F.min("doc_id").alias("head"), F.count("*").alias("n")), "heads")
+    members = members.join(heads, "prefix_key").select("digest", "doc_id", "head", "n")
+    # Few documents stand for none, so leaving them out moves less than joining those that do.
+    idle = stored(known.select("doc_id").join(heads.select(F.col("head").alias("doc_id")), "doc_id", "left_anti"), "idle")
+    groups = known.where("doc_id is not null and size > 0").join(idle, "doc_id", "left_anti")
+    posts = groups.select(F.col("doc_id").alias("head"), "size", F.posexplode("prefix").alias("place", "shingle"))
+    posts = posts.select("shingle", "head", "size", (F.col("size") - F.col("place")).alias("left"))
+    # Dealt out once, for both uses; the filter is what the planner would else add to only one of them.
+    posts = posts.where("shingle is not null and size is not null and left is not null").repartition("shingle")
+
+    # The hub of a shingle is the group with the fewest shingles before it: the most central one.
+    rank = F.shiftleft((F.col("size") - F.col("left")).cast("long"), 40) + F.pmod(F.xxhash64("head"), F.lit(1 << 40))
+    reach = (100 + percent) * F.col("left") - percent * F.col("size")  # a partner is at most this large, in percent
+    shared = posts.groupBy("shingle").agg(
+        F.count("*").alias("groups"), F.min_by("head", rank).alias("hub"),
+        F.sum("size").alias("sizes"), F.min("size").alias("least"), F.sum(reach).alias("reaches"), F.max(reach).alias("most"),
+    ).where("groups > 1")
+    two = F.col("groups") == 2  # then the sums tell exactly what the other group is
+    partner = F.when(two, F.col("sizes") - F.col("size")).otherwise(F.col("least"))
+    its_reach = F.when(two, F.col("reaches") - reach).otherwise(F.col("most"))
+    posts = posts.join(shared, "shingle").where((reach >= percent * partner) & (its_reach >= percent * F.col("size")))
+    posts = stored(posts.select("shingle", "head", "size", "left", "hub", "groups"), "posts")
+    wanted = members.join(posts.select("head").distinct(), "head", "left_semi").select("doc_id").union(members.where("n > 1").select("doc_id")).distinct()
+    wanted = stored(wanted, "wanted")
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(k, 1000) for b in batches for k in range(0, b.num_rows, 1000)):
-            sets = [x.view(np.int64) for x in shingle_sets(batch.column("text"), words)]
-            if sets:
-                lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, sets)]).astype(np.int32), np.concatenate(sets))
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "shingles"])
+        for batch in pieces(batches):
+            sets = shingle_sets(batch.column("text"), words)
+            sizes = pa.array([len(x) for x in sets], pa.int32())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sizes, lists_of([first_shingles(x, counts.value, percent) for x in sets]), lists_of([x.view(np.int64) for x in sets])], ["doc_id", "size", "prefix", "shingles"])
 
     texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    sets = stored(texts.mapInArrow(fetch, "doc_id long, shingles array<long>"), "sets")
+    sets = stored(texts.mapInArrow(fetch, "doc_id long, size int, prefix array<long>, shingles array<long>"), "sets")
 
     # First each member against the head of its group and of its shingles' hubs.
-    head = members.groupBy("prefix_key").agg(F.min("doc_id").alias("a"))
-    to_hub = posts.select("prefix_key", "hub").where("prefix_key != hub").distinct()
-    hub_pairs = to_hub.join(members.select("prefix_key", F.col("doc_id").alias("b")), "prefix_key").join(head.withColumnRenamed("prefix_key", "hub"), "hub").select("a", "b")
-    tried = in_groups.select(F.col("head").alias("a"), F.col("doc_id").alias("b")).union(hub_pairs)
+    to_hub = posts.where("head != hub").select("head", "hub").distinct()
+    tried = members.where("n > 1").select(F.col("head").alias("a"), F.col("doc_id").alias("b")).union(members.join(to_hub, "head").select("hub", "doc_id"))
     tried = stored(tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct(), "pairs")
     links = stored(verified(tried, sets, percent), "links")
     first = components(links)
 
-    # Then what these links left apart, by kinds of posts within components.
-    placed = members.select("prefix_key", "doc_id").join(first.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    spots = posts.select("shingle", "size", "left", "prefix_key").join(placed, "prefix_key")
+    # Then what these links left apart, where a shingle has more groups than the two just compared. Groups of
+    # one size, place and component are compared as one first, so a crowd costs little.
+    placed = members.select("head", "n", "doc_id").join(first.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    spots = stored(posts.where("groups > 2").select("shingle", "size", "left", "head").join(placed, "head").drop("head", "n"), "spots")
     key = ["shingle", "size", "left", "component"]
-    bunches = stored(spots.groupBy(*key).agg(F.count("*").alias("n")), "bunches")
+    bunches = spots.select(*key).distinct()
     mixed = bunches.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
-    bunches = bunches.join(mixed, "shingle").drop("n")
+    bunches = bunches.join(mixed, "shingle")
     second = bunches.toDF("shingle", "size2", "left2", "component2")
     apart = bunches.join(second, "shingle").where((F.col("component") < F.col("component2")) & _may_link("size", "left", "size2", "left2", percent))
     a, b = spots.select(*key, F.col("doc_id").alias("a")), spots.select(*key, F.col("doc_id").alias("b")).toDF("shingle", "size2", "left2", "component2", "b")
     rest = apart.join(a, key).join(b, ["shingle", "size2", "left2", "component2"]).select("a", "b")
-    inner = placed.join(crowds, "prefix_key").select("prefix_key", "component", "doc_id")  # members of one group that its head didn't link
-    inner = inner.select("prefix_key", "component", F.col("doc_id").alias("a")).join(inner.toDF("prefix_key", "component2", "b"), "prefix_key").where("component < component2").select("a", "b")
+    inner = placed.where("n > 1").select("head", "component", F.col("doc_id").alias("a"))  # members of one group that its head didn't link
+    inner = inner.join(inner.toDF("head", "component2", "b"), "head").where("component < component2").select("a", "b")
     rest = rest.union(inner).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     more = verified(rest.join(tried, ["a", "b"], "left_anti"), sets, percent)
     final = components(links.union(more))
 
     classes = members.select("digest", F.col("doc_id").alias("id")).join(final, "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"))
-    # A document whose id stands at several texts joins their components.
     rows = known.select("doc_id", F.col("size").cast("long").alias("n_shingles"), F.when(F.col("doc_id").isNotNull() & (F.col("size") > 0), F.col("digest")).alias("digest"))
     return rows.join(classes, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

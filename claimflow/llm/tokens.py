@@ -23,7 +23,7 @@ class Encoder:
     tokenizer that keeps white space gets whole texts.
     """
 
-    def __init__(self, path: str, limit: int = 1_500_000):
+    def __init__(self, path: str, limit: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         self._tokenizer = Tokenizer.from_file(path)
         self._limit = limit
@@ -41,7 +41,9 @@ class Encoder:
         self._others: dict[int, int] = {}  # rows of words whose slot was taken
 
     def _batch(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(x.ids, self.width) for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        """What the tokenizer returns for a text is many times its ids, so it gets few texts at a time."""
+        runs = (texts[k : k + 2000] for k in range(0, len(texts), 2000))
+        return [np.array(x.ids, self.width) for run in runs for x in self._tokenizer.encode_batch_fast(run, add_special_tokens=False)]
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after the other, and where each text's ids start, with the end last.

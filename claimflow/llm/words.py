@@ -6,10 +6,12 @@ object is made for a text or a word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: White space of ASCII: tab to carriage return, and the space.
 ASCII_SPACE = bytes([*range(0x09, 0x0E), 0x20])
@@ -69,9 +71,11 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of a string column and the offset of each text in them; null counts as empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = column.cast(pa.large_string()).fill_null("")
+    if column.null_count or pa.types.is_null(column.type):
+        column = column.cast(pa.large_string()).fill_null("")
     _, offsets, data = column.buffers()
-    at = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1] if len(column) else np.zeros(1, np.int64)
+    width = np.int64 if pa.types.is_large_string(column.type) else np.int32
+    at = np.frombuffer(offsets, width)[column.offset : column.offset + len(column) + 1].astype(np.int64) if len(column) else np.zeros(1, np.int64)
     raw = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     return raw[at[0] : at[-1]], at - at[0]
 
@@ -117,3 +121,13 @@ def shingle_sets(column: pa.Array, size: int = 5) -> list[np.ndarray]:
         own = np.sort(own)
         out.append(own[np.concatenate(([True], own[1:] != own[:-1]))] if len(own) else own)
     return out
+
+
+def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``most`` bytes of text, or one longer row."""
+    for batch in batches:
+        if batch.num_rows:
+            run = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)) // most
+            cuts = [0, *(np.flatnonzero(run[1:] != run[:-1]) + 1).tolist(), batch.num_rows]
+            yield from (batch.slice(a, b - a) for a, b in zip(cuts[:-1], cuts[1:], strict=True))
+            pa.default_memory_pool().release_unused()  # a worker lives on after its task
