@@ -8,7 +8,6 @@ shared by all executors, so written tables also cut long lineages safely.
 from __future__ import annotations
 
 import logging
-import os
 import tempfile
 import uuid
 
@@ -59,13 +58,6 @@ def local_path(path: str) -> str | None:
     return path
 
 
-def ensure_dir(path: str) -> None:
-    """Create a local folder; remote stores need no folders."""
-    p = local_path(path)
-    if p is not None:
-        os.makedirs(p, exist_ok=True)
-
-
 def build_session(
     master: str = "local[*]", app: str = "claimflow", conf: dict[str, str] | None = None
 ) -> SparkSession:

@@ -10,12 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_END = "end of the text"
 _OBJECT_START = r"^[ \t\n\r]*\{"
 
 
 def parse_json(text: Column) -> Column:
-    """Parse JSON text into a variant; null when the text is not JSON."""
-    return F.try_parse_json(text)
+    """Parse JSON text into a variant; null unless the whole text is one JSON value in valid UTF-8.
+
+    The parser stops after the first value, so the text is read as the first
+    element of a list, and the element after it shows that nothing else followed.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(f',"{_END}"]')))
+    return F.when(F.try_variant_get(listed, "$[1]", "string") == _END, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def is_json_object(text: Column, parsed: Column) -> Column:

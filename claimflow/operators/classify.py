@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,17 @@ def fit_classifier(train: DataFrame) -> LogisticRegressionModel:
     return logistic_regression().fit(train)
 
 
+def save_classifier(model: LogisticRegressionModel, vectorizer: CountVectorizerModel, path: str) -> None:
+    """Save the model with the vocabulary that its coefficients belong to."""
+    model.write().save(f"{path}/model")
+    vectorizer.write().save(f"{path}/vectorizer")
+
+
+def load_classifier(path: str) -> tuple[LogisticRegressionModel, CountVectorizerModel]:
+    """A saved model and its vectorizer; they give the same predictions as when saved."""
+    return LogisticRegressionModel.load(f"{path}/model"), CountVectorizerModel.load(f"{path}/vectorizer")
+
+
 def score(model: LogisticRegressionModel, df: DataFrame) -> DataFrame:
     """Add the probability of label 1.0 and the 0/1 prediction."""
     out = model.transform(df)

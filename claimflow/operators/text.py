@@ -41,8 +41,8 @@ def lemma_column(forms: DataFrame) -> tx.LemmaLookup | None:
 def lemmatize_by_join(docs: DataFrame, key: str, tokens: str, forms: DataFrame, out: str) -> DataFrame:
     """Lemmatize ``tokens`` of each ``key`` row through an equi-join with the dictionary.
 
-    Used for dictionaries too large to inline; each document regroups only its
-    own tokens, in their original order.
+    Used for dictionaries too large to inline. ``key`` must be unique: a
+    document regroups its own tokens, in their original order.
     """
     exploded = docs.select(key, F.posexplode(tokens).alias("pos", "form"))
     looked = exploded.join(forms.select("form", "lemma"), "form", "left").select(
@@ -60,8 +60,9 @@ def with_bigrams(df: DataFrame, forms: DataFrame, text_col: str = "content", out
     if lemmas is not None:
         staged = df.withColumn("_lemmas", tx.lemma_tokens(F.col(text_col), lemmas))
     else:
-        staged = df.withColumn("_clean", tx.clean_tokens(F.col(text_col)))
-        staged = lemmatize_by_join(staged, text_col, "_clean", forms, "_lemmas").drop("_clean")
+        # Tokens are regrouped by text, so each distinct text takes part once and rows get it back.
+        texts = df.select(text_col).where(F.col(text_col).isNotNull()).distinct().withColumn("_clean", tx.clean_tokens(F.col(text_col)))
+        staged = df.join(lemmatize_by_join(texts, text_col, "_clean", forms, "_lemmas").drop("_clean"), text_col, "left")
     return staged.withColumn(out, tx.bigrams(F.col("_lemmas"))).drop("_lemmas")
 
 

@@ -73,3 +73,16 @@ def test_classifier_beats_majority_when_separable(spark):
     assert clf.majority_label(train).first()["majority"] == 1.0
     probs = [r["probability"] for r in scored.collect()]
     assert all(0 <= p <= 1 for p in probs)
+
+
+def test_saved_classifier_predicts_the_same(spark):
+    from pyspark.ml.feature import CountVectorizer
+
+    rows = spark.createDataFrame([(float(k % 2), ["good", "news"] if k % 2 else ["bad", "news"]) for k in range(20)], "label double, bigrams array<string>")
+    vectorizer = CountVectorizer(inputCol="bigrams", outputCol="features").fit(rows)
+    model = clf.fit_classifier(vectorizer.transform(rows))
+    path = tempfile.mkdtemp(prefix="classifier-") + "/saved"
+    clf.save_classifier(model, vectorizer, path)
+    again, words = clf.load_classifier(path)
+    expected, got = (clf.score(m, v.transform(rows)).select("probability").collect() for m, v in ((model, vectorizer), (again, words)))
+    assert got == expected
