@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflow.llm.components import components
@@ -54,6 +54,15 @@ def prefix_length(size: int, percent: int) -> int:
     return size - -(-percent * size // 100) + 1
 
 
+def signature(own: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls on each of 2,048 bits.
+
+    Signatures of two sets differ in no more bits than the sets in shingles.
+    """
+    odd = np.bincount((own & np.uint64(2047)).astype(np.int64), minlength=2048) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def first_shingles(own: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
     """The rarest shingles of a set, as many as the join must look at."""
     order = np.lexsort((own, counts[(own >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)]))
@@ -61,20 +70,21 @@ def first_shingles(own: np.ndarray, counts: np.ndarray, percent: int) -> np.ndar
 
 
 def prefixes(docs: DataFrame, counts: Broadcast, words: int, percent: int) -> DataFrame:
-    """Size, digest and first shingles of each document, the rarest first."""
+    """Size, digest, signature and first shingles of each document, the rarest first."""
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
-            sizes, digests, keys, firsts = [], [], [], []
+            sizes, digests, keys, firsts, signs = [], [], [], [], []
             for own in shingle_sets(batch.column("text"), words):
                 first = first_shingles(own, counts.value, percent)
                 sizes.append(len(own))
                 digests.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest())
                 keys.append(hashlib.blake2b(first.tobytes() + len(own).to_bytes(8, "little"), digest_size=16).digest())
                 firsts.append(first)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int32()), pa.array(digests, pa.binary()), pa.array(keys, pa.binary()), lists_of(firsts)], ["doc_id", "size", "digest", "prefix_key", "prefix"])
+                signs.append(signature(own))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int32()), pa.array(digests, pa.binary()), pa.array(keys, pa.binary()), lists_of(firsts), lists_of(signs)], ["doc_id", "size", "digest", "prefix_key", "prefix", "signature"])
 
-    return docs.select("doc_id", "text").mapInArrow(take, "doc_id long, size int, digest binary, prefix_key binary, prefix array<long>")
+    return docs.select("doc_id", "text").mapInArrow(take, "doc_id long, size int, digest binary, prefix_key binary, prefix array<long>, signature array<long>")
 
 
 def _may_link(size: str, left: str, other_size: str, other_left: str, percent: int) -> Column:
@@ -83,21 +93,26 @@ def _may_link(size: str, left: str, other_size: str, other_left: str, percent: i
     return (F.col(left) >= needed) & (F.col(other_left) >= needed)
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose sets overlap enough.
+def verified(pairs: DataFrame, docs: DataFrame, known: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs ``a, b`` of document ids whose shingle sets overlap enough.
 
-    Only the first shingles are compared at first. What else two sets share
-    comes after the first shingles of one of them, which bounds the overlap.
+    Signatures rule out most pairs, so few texts are read again.
     """
 
-    def side(name: str, column: str) -> DataFrame:
-        return sets.select(F.col("doc_id").alias(name), F.col("size").alias(f"{name}_size"), F.col(column).alias(f"{name}_set"))
-
-    shared, least = F.size(F.array_intersect("a_set", "b_set")), (F.col("a_size") + F.col("b_size")) * percent
-    after = F.greatest(F.col("a_size") - F.size("a_set"), F.col("b_size") - F.size("b_set"))
-    near = pairs.join(side("a", "prefix"), "a").join(side("b", "prefix"), "b").where((shared + after) * (100 + percent) >= least).select("a", "b")
-    near = stored(near, "near")
-    return near.join(side("a", "shingles"), "a").join(side("b", "shingles"), "b").where(shared * (100 + percent) >= least).select("a", "b")
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches):
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists_of([x.view(np.int64) for x in shingle_sets(batch.column("text"), words)])], ["doc_id", "shingles"])
+
+    signs = known.select("doc_id", "size", "signature").dropDuplicates(["doc_id"])
+    a, b = (signs.toDF(k, f"{k}_size", f"{k}_signature") for k in "ab")
+    total = F.col("a_size") + F.col("b_size")
+    apart = F.aggregate(F.zip_with("a_signature", "b_signature", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
+    near = stored(pairs.join(a, "a").join(b, "b").where((total - apart) * (100 + percent) >= 2 * percent * total).select("a", "b"), "near")
+    wanted = stored(near.select(F.col("a").alias("doc_id")).union(near.select("b")).distinct(), "wanted")
+    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    sets = stored(texts.mapInArrow(fetch, "doc_id long, shingles array<long>"), "sets")
+    shared = F.size(F.array_intersect("a_set", "b_set"))
+    return near.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b").where(shared * (100 + percent) >= (F.size("a_set") + F.size("b_set")) * percent).select("a", "b")
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -121,38 +136,26 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     groups = known.where("doc_id is not null and size > 0").join(idle, "doc_id", "left_anti")
     posts = groups.select(F.col("doc_id").alias("head"), "size", F.posexplode("prefix").alias("place", "shingle"))
     posts = posts.select("shingle", "head", "size", (F.col("size") - F.col("place")).alias("left"))
-    # Dealt out once, for both uses; the filter is what the planner would else add to only one of them.
-    posts = posts.where("shingle is not null and size is not null and left is not null").repartition("shingle")
 
     # The hub of a shingle is the group with the fewest shingles before it: the most central one.
-    rank = F.shiftleft((F.col("size") - F.col("left")).cast("long"), 40) + F.pmod(F.xxhash64("head"), F.lit(1 << 40))
+    rank = F.struct(F.col("size") - F.col("left"), F.xxhash64("head"), F.col("head").alias("head"))
     reach = (100 + percent) * F.col("left") - percent * F.col("size")  # a partner is at most this large, in percent
-    shared = posts.groupBy("shingle").agg(
-        F.count("*").alias("groups"), F.min_by("head", rank).alias("hub"),
-        F.sum("size").alias("sizes"), F.min("size").alias("least"), F.sum(reach).alias("reaches"), F.max(reach).alias("most"),
-    ).where("groups > 1")
+    same = Window.partitionBy("shingle")
+    posts = posts.withColumns({
+        "groups": F.count("*").over(same), "hub": F.min(rank).over(same)["head"],
+        "sizes": F.sum("size").over(same), "least": F.min("size").over(same), "reaches": F.sum(reach).over(same), "most": F.max(reach).over(same),
+    }).where("groups > 1")
     two = F.col("groups") == 2  # then the sums tell exactly what the other group is
     partner = F.when(two, F.col("sizes") - F.col("size")).otherwise(F.col("least"))
     its_reach = F.when(two, F.col("reaches") - reach).otherwise(F.col("most"))
-    posts = posts.join(shared, "shingle").where((reach >= percent * partner) & (its_reach >= percent * F.col("size")))
+    posts = posts.where((reach >= percent * partner) & (its_reach >= percent * F.col("size")))
     posts = stored(posts.select("shingle", "head", "size", "left", "hub", "groups"), "posts")
-    wanted = members.join(posts.select("head").distinct(), "head", "left_semi").select("doc_id").union(members.where("n > 1").select("doc_id")).distinct()
-    wanted = stored(wanted, "wanted")
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
-            sets = shingle_sets(batch.column("text"), words)
-            sizes = pa.array([len(x) for x in sets], pa.int32())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sizes, lists_of([first_shingles(x, counts.value, percent) for x in sets]), lists_of([x.view(np.int64) for x in sets])], ["doc_id", "size", "prefix", "shingles"])
-
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    sets = stored(texts.mapInArrow(fetch, "doc_id long, size int, prefix array<long>, shingles array<long>"), "sets")
 
     # First each member against the head of its group and of its shingles' hubs.
     to_hub = posts.where("head != hub").select("head", "hub").distinct()
     tried = members.where("n > 1").select(F.col("head").alias("a"), F.col("doc_id").alias("b")).union(members.join(to_hub, "head").select("hub", "doc_id"))
     tried = stored(tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct(), "pairs")
-    links = stored(verified(tried, sets, percent), "links")
+    links = stored(verified(tried, docs, known, words, percent), "links")
     first = components(links)
 
     # Then what these links left apart, where a shingle has more groups than the two just compared. Groups of
@@ -170,7 +173,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     inner = placed.where("n > 1").select("head", "component", F.col("doc_id").alias("a"))  # members of one group that its head didn't link
     inner = inner.join(inner.toDF("head", "component2", "b"), "head").where("component < component2").select("a", "b")
     rest = rest.union(inner).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    more = verified(rest.join(tried, ["a", "b"], "left_anti"), sets, percent)
+    more = verified(rest.join(tried, ["a", "b"], "left_anti"), docs, known, words, percent)
     final = components(links.union(more))
 
     classes = members.select("digest", F.col("doc_id").alias("id")).join(final, "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"))
