@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.llm.tables import stored
@@ -63,9 +63,9 @@ def contaminated_passages(docs: DataFrame, items: DataFrame, size: int = 3, leas
 
     Returns ``doc_id, item_id, score, first_word, last_word, passage`` with the
     best passage for each document and item. The score is the alignment's share
-    of the score of a perfect copy, ``least`` or more. Seeds are the rarer half
-    of each item's runs of ``size`` words, but eight at least, judged by the
-    number of their places in all documents. Shorter or null items, null texts
+    of the score of a perfect copy, ``least`` or more. Seeds are an item's runs
+    of ``size`` words, without those that have over ten times as many places in
+    all documents as the item's median run. Shorter or null items, null texts
     and rows without an id have no result; rows that repeat an id count as one.
     """
     spark = docs.sparkSession
@@ -77,9 +77,10 @@ def contaminated_passages(docs: DataFrame, items: DataFrame, size: int = 3, leas
     places = stored(_spot_seeds(docs, "doc_id", size, spark.sparkContext.broadcast(passed)), "places")
 
     common = places.groupBy("seed").agg(F.count("*").alias("uses"))
-    ranked = seeds.join(common, "seed").withColumn("rank", F.row_number().over(Window.partitionBy("item_id").orderBy("uses", "seed", "place")))
+    used = seeds.join(common, "seed")
+    usual = used.groupBy("item_id").agg(F.median("uses").alias("usual"))
     whole = seeds.groupBy("item_id").agg(F.count("*").alias("seeds"))
-    rare = ranked.join(whole, "item_id").where((F.col("rank") <= 8) | (F.col("rank") * 2 <= F.col("seeds")))
+    rare = used.join(usual, "item_id").join(whole, "item_id").where(F.col("uses") <= 10 * F.col("usual"))
     # Where the item would start in the document; the hits of one copy agree but for inserted and removed words.
     hits = places.join(rare.select("seed", "item_id", "seeds", F.col("place").alias("item_place")), "seed").withColumn("start", F.col("place") - F.col("item_place"))
     band = F.floor(F.col("start") / (F.col("seeds") + size))
