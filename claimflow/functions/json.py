@@ -68,6 +68,11 @@ def is_integral(value: Column) -> Column:
     return F.schema_of_variant(value).isin("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
+def is_number(value: Column) -> Column:
+    """True when a variant holds a JSON number."""
+    return is_integral(value) | F.schema_of_variant(value).rlike("^(FLOAT|DOUBLE|DECIMAL)")
+
+
 def to_json_text(value: Column) -> Column:
     """Serialize a variant or struct as compact JSON text."""
     return F.to_json(value)

@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.functions.json import is_json_object, parse_json
-from claimflow.operators.skew import lookup_join
+from claimflow.functions.json import is_json_object, is_number, parse_json
 
 UNKNOWN = "Unknown"
 
@@ -24,18 +23,24 @@ def decode_articles(messages: DataFrame, keep: tuple[str, ...] = ("partition", "
     """Decode message values into ``title`` and ``content``.
 
     The value is UTF-8 JSON; only an object counts.  Keys are matched exactly
-    (``Title`` is not ``title``), a non-string scalar becomes its JSON text,
+    (``Title`` is not ``title``), a non-string scalar becomes its JSON text (all digits are kept, but for zeros at the end of a fraction),
     and malformed, non-object, null or empty values give null fields with
     ``valid`` false.  Text is kept byte for byte.
     """
     text = F.col("value").cast("string")
     staged = messages.select(*keep, text.alias("_text"), parse_json(text).alias("_v"))
     valid = is_json_object(F.col("_text"), F.col("_v"))
+    written = F.from_json("_text", "title string, content string")
+
+    def field(name: str) -> Column:
+        number = is_number(F.try_variant_get("_v", f"$.{name}", "variant"))
+        return F.when(number, written[name]).otherwise(F.try_variant_get("_v", f"$.{name}", "string"))
+
     return compute_once(
         staged,
         keep,
-        title=F.when(valid, F.try_variant_get("_v", "$.title", "string")),
-        content=F.when(valid, F.try_variant_get("_v", "$.content", "string")),
+        title=F.when(valid, field("title")),
+        content=F.when(valid, field("content")),
         valid=valid,
     )
 
@@ -136,7 +141,7 @@ def rating_table(articles: DataFrame, ratings: DataFrame) -> DataFrame:
 def attach_rating(articles: DataFrame, ratings: DataFrame) -> DataFrame:
     """Every article row with the rating of its exact title, default Unknown."""
     lookup = ratings.select(F.col("query").alias("title"), F.col("rating").alias("fake_news_rating"))
-    joined = lookup_join(articles, lookup, "title")
+    joined = articles.join(lookup, "title", "left")
     return joined.withColumn(
         "fake_news_rating", F.coalesce("fake_news_rating", F.lit(UNKNOWN))
     )

@@ -7,7 +7,7 @@ object.  A title's claim response is its latest good reply by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflow.functions.json import is_json_object, parse_json
@@ -83,6 +83,32 @@ def first_rating(responses: DataFrame) -> DataFrame:
     )
 
 
+def _runs(rows: DataFrame, *keys: str) -> DataFrame:
+    """Join neighbours of equal rating, in order of ``first`` within ``keys``, and number the results."""
+    order = Window.partitionBy(*keys).orderBy("first")
+    starts = F.when(F.lag("rating").over(order) == F.col("rating"), 0).otherwise(1)
+    numbered = rows.withColumn("starts", starts).withColumn("seq", F.sum("starts").over(order))
+    return numbered.groupBy(*keys, "seq").agg(F.min("first").alias("first"), F.min("rating").alias("rating"), F.sum("n_responses").alias("n_responses"))
+
+
+def rating_history(responses: DataFrame) -> DataFrame:
+    """The periods in which a query's good replies kept giving the same rating.
+
+    Returns ``query, seq, rating, valid_from, valid_to, n_responses``; the last
+    period has no end. Each day's replies are shortened to runs first, so a
+    query fetched all the time isn't sorted whole in one task.
+    """
+    good = with_ok(responses).where("ok and query is not null")
+    review = F.get(F.get(claims_of(F.col("body")), 0)["claimReview"], 0)
+    rated = good.select(
+        "query", F.to_date("fetched_at").alias("day"), F.struct("fetched_at", "response_id").alias("first"),
+        F.coalesce(review["textualRating"], F.lit(UNKNOWN)).alias("rating"), F.lit(1).cast("bigint").alias("n_responses"),
+    )
+    periods = _runs(_runs(rated, "query", "day").drop("day", "seq"), "query")
+    until = F.lead("first.fetched_at").over(Window.partitionBy("query").orderBy("seq"))
+    return periods.select("query", F.col("seq").cast("int").alias("seq"), "rating", F.col("first.fetched_at").alias("valid_from"), until.alias("valid_to"), "n_responses")
+
+
 def claim_rows(latest: DataFrame) -> DataFrame:
     """One row per claim of each query's latest good reply, pos 0-based."""
     return latest.where(F.col("has_ok")).select(

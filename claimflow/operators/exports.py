@@ -19,15 +19,16 @@ TOPIC_INDEX = "topic-index"
 NO_TITLE, NO_CONTENT, UNKNOWN = "No Title", "No Content", "Unknown"
 
 
-def parse_exports(exports: DataFrame) -> DataFrame:
+def parse_exports(exports: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Each export with ``parsed``, ``valid``, ``n_hits``, ``took`` and its ``hits``."""
-    staged = exports.select("export_id", "index_name", js.parse_json(F.col("body")).alias("_v"))
+    staged = exports.select("export_id", "index_name", *keep, js.parse_json(F.col("body")).alias("_v"))
     hits = js.get_field(F.col("_v"), "response", "hits", "hits", dtype="array<variant>")
     took = js.get_field(F.col("_v"), "response", "took")
     valid = hits.isNotNull()
     return staged.select(
         "export_id",
         "index_name",
+        *keep,
         F.col("_v").isNotNull().alias("parsed"),
         valid.alias("valid"),
         F.when(valid, F.size(hits)).cast("int").alias("n_hits"),
@@ -36,10 +37,12 @@ def parse_exports(exports: DataFrame) -> DataFrame:
     )
 
 
-def flatten_hits(parsed: DataFrame, index_default: str = "unknown_index", id_default: str = "unknown_id") -> DataFrame:
+def flatten_hits(
+    parsed: DataFrame, index_default: str = "unknown_index", id_default: str = "unknown_id", keep: tuple[str, ...] = ()
+) -> DataFrame:
     """One row per hit of each valid export, with the raw ``fields`` variant."""
     rows = parsed.where("valid").select(
-        "export_id", "index_name", F.posexplode("hits").alias("pos", "hit")
+        "export_id", "index_name", *keep, F.posexplode("hits").alias("pos", "hit")
     )
     fields = js.get_field(F.col("hit"), "fields")
     raw_index = js.get_field(F.col("hit"), "_index", dtype="string")
@@ -47,6 +50,7 @@ def flatten_hits(parsed: DataFrame, index_default: str = "unknown_index", id_def
     return rows.select(
         "export_id",
         "index_name",
+        *keep,
         F.col("pos").cast("int").alias("pos"),
         raw_index.alias("raw_index"),
         raw_id.alias("raw_id"),
@@ -103,6 +107,30 @@ def topic_records(hits: DataFrame) -> DataFrame:
     )
 
 
+def latest_documents(hits: DataFrame) -> DataFrame:
+    """The rating index as its exports last showed it: ``title`` (the ``_id``), ``content`` and ``rating``.
+
+    ``hits`` carry ``exported_at``; those without an ``_id`` have no title and are left out.
+    """
+    f = F.col("fields_v")
+    doc = F.struct(field_text(f, "content", None).alias("content"), field_text(f, "fake_news_rating", None).alias("rating"))
+    last = F.max_by(doc, F.struct("exported_at", "export_id", "pos")).alias("doc")
+    return hits.where("raw_id is not null").groupBy(F.col("raw_id").alias("title")).agg(last).select("title", "doc.*")
+
+
+def compare_with_table(documents: DataFrame, table: DataFrame) -> DataFrame:
+    """Each title of the index or the rating table, with what a repair of the index must do.
+
+    ``status`` is 'missing' (only in the table), 'extra' (only in the index),
+    'stale' (text or rating differ) or 'current'. ``content`` is the table's.
+    """
+    index = documents.select("title", F.col("content").alias("index_content"), F.col("rating").alias("index_rating"), F.lit(True).alias("indexed"))
+    kept = table.select("title", "content", F.col("fake_news_rating").alias("table_rating"), F.lit(True).alias("kept"))
+    same = F.col("index_content").eqNullSafe(F.col("content")) & F.col("index_rating").eqNullSafe(F.col("table_rating"))
+    status = F.when(F.col("indexed").isNull(), "missing").when(F.col("kept").isNull(), "extra").when(same, "current").otherwise("stale")
+    return index.join(kept, "title", "full").select("title", status.alias("status"), "index_rating", "table_rating", "content")
+
+
 def action_line(index: Column, doc_id: Column) -> Column:
     """The bulk action ``{"index": {"_index": ..., "_id": ...}}``."""
     return F.to_json(F.struct(F.struct(index.alias("_index"), doc_id.alias("_id")).alias("index")))

@@ -117,6 +117,23 @@ def combined_export_to_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def reconcile_rating_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the rating index with the rating table, and write what the index lacks as bulk files.
+
+    Importing the files leaves only current titles and those that the table doesn't have.
+    """
+    parsed = ex.parse_exports(_of_index(read_table(spark, data_dir, "index_exports"), ex.RATING_INDEX), keep=("exported_at",))
+    _report_invalid(spark, parsed, "rating-index")
+    found = ex.flatten_hits(parsed, keep=("exported_at",))
+    root = new_run_dir(spark, "rating-index-repair")
+    found.where("raw_id is null").select("export_id", "pos").write.parquet(f"{root}/rejected-hits")
+    ex.compare_with_table(ex.latest_documents(found), rating_table(spark, data_dir)).write.parquet(f"{root}/compared")
+    compared = spark.read.parquet(f"{root}/compared")
+    repairs = compared.where("status in ('missing', 'stale')").withColumnRenamed("table_rating", "fake_news_rating")
+    bk.write_bulk(rating_table_lines(repairs), f"{root}/bulk")
+    return compared.drop("content")
+
+
 def checked_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return bk.check_pairs(bk.pair_lines(read_table(spark, data_dir, "bulk_files")))
 

@@ -29,6 +29,11 @@ def first_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.first_rating(responses(spark, data_dir))
 
 
+def rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each title's rating changed over repeated fetches."""
+    return cl.rating_history(responses(spark, data_dir))
+
+
 def flatten_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per claim of each title's latest good reply."""
     return cl.flatten_claims(responses(spark, data_dir))

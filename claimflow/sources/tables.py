@@ -27,6 +27,9 @@ SCHEMAS = {
     "article_labels": (
         "label_id bigint, title string, label double, annotator string, labelled_at timestamp"
     ),
+    "recorded_replies": (
+        "reply_id bigint, query string, recorded_at timestamp, elapsed_ms int, http_status int, body string"
+    ),
     "lemma_forms": "form string, lemma string",
 }
 

@@ -1,11 +1,10 @@
-"""Article decoding, per-title state and the skew-aware lookup join."""
+"""Article decoding, per-title state and rating lookup."""
 
 import datetime as dt
 
 from pyspark.sql import functions as F
 
 from claimflow.operators import articles as art
-from claimflow.operators.skew import lookup_join
 from claimflow.sources.tables import MESSAGE_SCHEMA
 
 T0 = dt.datetime(2026, 2, 1)
@@ -73,11 +72,15 @@ def test_merge_states_equals_full_state(spark):
     assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, art.title_state(df).collect()))
 
 
-def test_lookup_join_splits_hot_keys_and_keeps_rows(spark):
-    left = spark.createDataFrame(
-        [("hot", i) for i in range(300)] + [("cold", 1), (None, 2), ("missing", 3)], "k string, i int"
-    )
-    right = spark.createDataFrame([("hot", "H"), ("cold", "C")], "k string, v string")
-    got = sorted(map(tuple, lookup_join(left, right, "k", hot_share=0.5, min_rows=10).collect()), key=repr)
-    want = sorted(map(tuple, left.join(right, "k", "left").collect()), key=repr)
-    assert got == want and len(got) == 303
+def test_attach_rating_keeps_every_row(spark):
+    rows = [("often", i) for i in range(300)] + [("seldom", 1), (None, 2), ("unrated", 3), ("seldom", 1)]
+    ratings = spark.createDataFrame([("often", "False"), ("seldom", "")], "query string, rating string")
+    got = art.attach_rating(spark.createDataFrame(rows, "title string, offset int"), ratings)
+    counts = {tuple(row) for row in got.groupBy("title", "fake_news_rating").count().collect()}
+    assert counts == {("often", "False", 300), ("seldom", "", 2), (None, "Unknown", 1), ("unrated", "Unknown", 1)}
+
+
+def test_long_numbers_keep_their_digits(spark):
+    values = ['{"title": 15, "content": 123456789012345678901234567890123456789012}', '{"title": "1.50", "content": 7}']
+    got = art.decode_articles(messages(spark, values)).select("title", "content").collect()
+    assert {tuple(row) for row in got} == {("15", "123456789012345678901234567890123456789012"), ("1.50", "7")}
