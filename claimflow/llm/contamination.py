@@ -1,4 +1,4 @@
-"""Training passages that copy test items, found by rare n-grams and scored by local alignment."""
+"""Training passages that copy test items, found by shared n-grams and scored by local alignment."""
 
 from __future__ import annotations
 
@@ -63,10 +63,10 @@ def contaminated_passages(docs: DataFrame, items: DataFrame, size: int = 3, leas
 
     Returns ``doc_id, item_id, score, first_word, last_word, passage`` with the
     best passage for each document and item. The score is the alignment's share
-    of the score of a perfect copy, ``least`` or more. Seeds are an item's runs
-    of ``size`` words, without those that have over ten times as many places in
-    all documents as the item's median run. Shorter or null items, null texts
-    and rows without an id have no result; rows that repeat an id count as one.
+    of the score of a perfect copy, ``least`` or more. Seeds are all of an item's
+    runs of ``size`` words, however often documents repeat them. Shorter or null
+    items, null texts and rows without an id have no result; rows that repeat an
+    id count as one.
     """
     spark = docs.sparkSession
     seeds = stored(_spot_seeds(items, "item_id", size), "seeds")
@@ -76,13 +76,10 @@ def contaminated_passages(docs: DataFrame, items: DataFrame, size: int = 3, leas
     passed[bytes_["byte"].to_numpy()] = bytes_["bits"].to_numpy()
     places = stored(_spot_seeds(docs, "doc_id", size, spark.sparkContext.broadcast(passed)), "places")
 
-    common = places.groupBy("seed").agg(F.count("*").alias("uses"))
-    used = seeds.join(common, "seed")
-    usual = used.groupBy("item_id").agg(F.median("uses").alias("usual"))
     whole = seeds.groupBy("item_id").agg(F.count("*").alias("seeds"))
-    rare = used.join(usual, "item_id").join(whole, "item_id").where(F.col("uses") <= 10 * F.col("usual"))
+    sought = seeds.join(whole, "item_id").select("seed", "item_id", "seeds", F.col("place").alias("item_place"))
     # Where the item would start in the document; the hits of one copy agree but for inserted and removed words.
-    hits = places.join(rare.select("seed", "item_id", "seeds", F.col("place").alias("item_place")), "seed").withColumn("start", F.col("place") - F.col("item_place"))
+    hits = places.join(sought, "seed").withColumn("start", F.col("place") - F.col("item_place"))
     band = F.floor(F.col("start") / (F.col("seeds") + size))
     spots = hits.groupBy("doc_id", "item_id", band.alias("band")).agg(F.min("start").alias("low"), F.max("start").alias("high"), F.countDistinct("seed").alias("found"))
     spots = stored(spots.where("found > 1").drop("found", "band"), "spots")
@@ -96,6 +93,8 @@ def contaminated_passages(docs: DataFrame, items: DataFrame, size: int = 3, leas
                 start = texts.rows[k]
                 low = start + max(0, low - len(item) // 4)
                 passage = text_hashes[low : min(texts.rows[k + 1], start + high + len(item) + len(item) // 4 + 1)]
+                if np.isin(item, passage).sum() < least * len(item):
+                    continue  # even if all words in common matched, the score would be too low
                 value, end = align(passage, item)
                 if value >= least * MATCH * len(item):
                     length = align(passage[:end][::-1], item[::-1])[1]

@@ -105,6 +105,14 @@ def test_copied_and_edited_test_items_are_found(spark):
     assert got[1, 7].score == 1 and got[1, 7].passage == " ".join(item)
 
 
+def test_repeated_edited_copies_of_a_test_item_are_all_found(spark):
+    item = [f"w{k}" for k in range(60)]
+    edited = [w if k % 5 else "changed" for k, w in enumerate(item)]
+    rows = [(0, " ".join(item))] + [(k, f"page {k} says " + " ".join(edited) + f" and ends {k}") for k in range(1, 31)]
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    assert {r.doc_id for r in contamination.contaminated_passages(table(spark, rows), items).collect()} == set(range(31))
+
+
 @pytest.mark.parametrize("order", [1, 2, 3])
 def test_fluency_equals_a_direct_count(spark, order):
     texts = {k: f"a b c a b {'d' * (k % 3)} a c b" for k in range(8)} | {93: "one"}
