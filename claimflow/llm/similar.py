@@ -158,7 +158,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     links = stored(verified(tried, docs, known, words, percent), "links")
     first = components(links)
 
-    # Then what these links left apart, where a shingle has more groups than the two just compared. Groups of
+    # Then what these links left apart. Where a shingle has more groups than the two just compared, groups of
     # one size, place and component are compared as one first, so a crowd costs little.
     placed = members.select("head", "n", "doc_id").join(first.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     spots = stored(posts.where("groups > 2").select("shingle", "size", "left", "head").join(placed, "head").drop("head", "n"), "spots")
@@ -172,7 +172,11 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     rest = apart.join(a, key).join(b, ["shingle", "size2", "left2", "component2"]).select("a", "b")
     inner = placed.where("n > 1").select("head", "component", F.col("doc_id").alias("a"))  # members of one group that its head didn't link
     inner = inner.join(inner.toDF("head", "component2", "b"), "head").where("component < component2").select("a", "b")
-    rest = rest.union(inner).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    # Of two groups that share a shingle, only the hub's head was compared with the other's members.
+    others = placed.where("n > 1").select(F.col("head").alias("hub"), F.col("component").alias("component2"), F.col("doc_id").alias("b"))
+    facing = posts.where("groups = 2 and head != hub").select("head", "hub").distinct().join(others, "hub")
+    facing = facing.join(placed.select("head", "component", F.col("doc_id").alias("a")), "head").where("component != component2").select("a", "b")
+    rest = rest.union(inner).union(facing).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     more = verified(rest.join(tried, ["a", "b"], "left_anti"), docs, known, words, percent)
     final = components(links.union(more))
 

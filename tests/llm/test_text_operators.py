@@ -95,6 +95,20 @@ def test_similar_documents_equal_brute_force(spark):
     assert similar.similar_documents(table(spark, [])).count() == 0
 
 
+def test_a_pair_is_found_when_only_two_groups_share_its_shingles(spark, monkeypatch):
+    base = [f"w{k}" for k in range(60)]
+    texts = {1: [f"x{k}" if k in (20, 23) else w for k, w in enumerate(base)], 2: base, 3: [*base[:-1], "end"]}
+    sets = dict(zip(texts, shingle_sets(pa.array([" ".join(t) for t in texts.values()])), strict=True))
+    # An order in which 1 and 2, which are not alike, have the same first shingles, and 3, which is like 2, has one before them.
+    counts = np.full(1 << similar._SLOT_BITS, 9)
+    slot = lambda shingles: (shingles >> np.uint64(64 - similar._SLOT_BITS)).astype(np.int64)
+    counts[slot(np.intersect1d(np.intersect1d(sets[1], sets[2]), sets[3])[:12])] = 1
+    counts[slot(np.setdiff1d(sets[3], sets[2]))] = 0
+    monkeypatch.setattr(similar, "shingle_frequencies", lambda docs, words: counts)
+    got = similar.similar_documents(table(spark, [(k, " ".join(t)) for k, t in texts.items()])).collect()
+    assert {r.doc_id: r.component_id for r in got} == {1: 1, 2: 2, 3: 2}
+
+
 def test_copied_and_edited_test_items_are_found(spark):
     item = "the quick brown fox jumps over a very lazy dog near the old river bank today".split()
     edited = [w if k % 5 else "changed" for k, w in enumerate(item)]
