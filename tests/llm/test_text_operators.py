@@ -170,6 +170,25 @@ def test_replies_find_their_conversation(spark):
     assert got == {1: (1, 0, None, "Hello there"), 2: (1, 1, 1, "Hi"), 3: (1, 2, 2, "How are you?"), 4: (4, 0, None, "Alone"), 5: (5, 0, None, ""), 6: (1, 1, 1, "Me too")}
 
 
+def test_partial_attributed_and_deep_quotes_find_their_parent(spark):
+    rows = [
+        (1, "First part.\n\nSecond part."),
+        (2, "> Second part.\nAn answer"),
+        (3, "On Monday Ann wrote:\n> On Sunday Bob wrote:\n>> Second part.\n> An answer\nMore"),
+        (4, "> unknown\n>> unknown too\n>>> nor this\n>>>> First\n>>>> part.\nDeep"),
+    ]
+    messages = spark.createDataFrame(rows, "message_id long, text string")
+    assert {r.message_id: r.parent_id for r in threads.link_replies(messages).collect()} == {1: None, 2: 1, 3: 2, 4: 1}
+
+
+def test_repeated_turns_stay_in_their_conversation(spark):
+    rows = [(1, "Red?"), (2, "Blue?"), (3, "> Red?\nThanks"), (4, "> Blue?\nThanks"), (5, ">> Red?\n> Thanks\nBye"), (6, ">> Blue?\n> Thanks\nBye")]
+    rows += [(k + 10, text) for k, text in rows]  # a copy of both, later
+    messages = spark.createDataFrame(rows, "message_id long, text string")
+    parents = {1: None, 2: None, 3: 1, 4: 2, 5: 3, 6: 4}
+    assert {r.message_id: r.parent_id for r in threads.link_replies(messages).collect()} == parents | {k + 10: p and p + 10 for k, p in parents.items()}
+
+
 def test_languages_by_script_and_span(spark):
     rows = [(k, t, lang) for k in range(60) for t, lang in [("the cat is on the mat and the dog", "en"), ("der hund und die katze sind nicht da", "de"), ("это был очень хороший день", "ru")]]
     train = spark.createDataFrame([(k, t, lang) for k, (_, t, lang) in enumerate(rows)], "doc_id long, text string, lang string")
