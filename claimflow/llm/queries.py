@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimflow.llm import contamination, fluency, language, nearest, packing, quality, records, similar, toxicity
+from claimflow.llm import boilerplate, contamination, fluency, language, nearest, packing, quality, records, similar, toxicity
 from claimflow.llm.tables import read
 
 
@@ -22,6 +22,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.score_quality(docs, quality.train_quality(docs, read(spark, data_dir, "labels")))
 
 
+def content_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of every document, and whether enough of it is content to keep it."""
+    docs = read(spark, data_dir, "documents")
+    judged = boilerplate.judge_lines(docs, boilerplate.train_chain(docs, read(spark, data_dir, "labels")))
+    return judged.drop("boilerplate")
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score for every document."""
     docs = read(spark, data_dir, "documents")
