@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimflow.llm import boilerplate, contamination, fluency, language, nearest, packing, quality, records, similar, toxicity
+from claimflow.llm import boilerplate, contamination, fluency, language, nearest, packing, phrases, quality, records, similar, toxicity
 from claimflow.llm.tables import read
 
 
@@ -52,6 +52,11 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_documents(read(spark, data_dir, "documents"), word_tokenizer()).drop("ids")
 
 
+def collocated_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most keep together."""
+    return phrases.top_phrases(read(spark, data_dir, "documents"))
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the component of documents it is alike to."""
     return similar.similar_documents(read(spark, data_dir, "documents"))
