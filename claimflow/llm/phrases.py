@@ -258,5 +258,5 @@ def top_phrases(docs: DataFrame, most: int = 2_000, least: int = 10, longest: in
     """
     phrases, words = count_phrases(docs, least, longest)
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = score_phrases(phrases).withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= most)
-    return best.join(words, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    best = score_phrases(phrases).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    return best.join(words, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
