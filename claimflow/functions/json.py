@@ -11,6 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _END = "end of the text"
+_NEXT_NUMBER = r'\G((?:[^"0-9-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _OBJECT_START = r"^[ \t\n\r]*\{"
 
 
@@ -24,6 +26,26 @@ def parse_json(text: Column) -> Column:
     return F.when(F.try_variant_get(listed, "$[1]", "string") == _END, F.try_variant_get(listed, "$[0]", "variant"))
 
 
+def tag_numbers(text: Column) -> Column:
+    """The same JSON with each number as a string that keeps all its characters, after a mark.
+
+    Parsed numbers lose zeros at the end, and digits where there are many. Each
+    match starts where the one before ended and passes whole strings, so digits
+    inside strings stay.
+    """
+    return F.regexp_replace(text, _NEXT_NUMBER, '$1"\\\\u0001$2"')
+
+
+def untag_numbers(text: Column) -> Column:
+    """Undo ``tag_numbers``, also after the JSON was parsed and written again."""
+    return F.regexp_replace(text, r'"\\u0001(-?[0-9][0-9.eE+-]*)"', "$1")
+
+
+def number_text(text: Column, key: str) -> Column:
+    """A number under a top-level key of a JSON object, as it is written there."""
+    return F.ltrim(get_field(F.try_parse_json(tag_numbers(text)), key, dtype="string"), F.lit("\u0001"))
+
+
 def is_json_object(text: Column, parsed: Column) -> Column:
     """True when ``text`` parses (as ``parsed``) and its top value is an object."""
     return F.coalesce(parsed.isNotNull() & text.rlike(_OBJECT_START), F.lit(False))
@@ -34,6 +56,20 @@ def is_json_array(value: Column) -> Column:
     return F.try_variant_get(value, "$", "array<variant>").isNotNull()
 
 
+def read_document(text: Column, schema: str) -> Column:
+    """The parts of a JSON document that ``schema`` names; those of type string keep nested JSON as text.
+
+    The document may be larger than a variant can be.
+    """
+    return F.from_json(text, schema, _STRICT)
+
+
+def is_document(text: Column) -> Column:
+    """True when the whole text is one JSON value in valid UTF-8, of any size."""
+    listed = F.from_json(F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(f',"{_END}"]')), "array<string>", _STRICT)
+    return F.coalesce((F.size(listed) == 2) & (F.get(listed, 1) == _END), F.lit(False))
+
+
 def key_path(*keys: str) -> str:
     """A variant path addressing object keys exactly, dots included."""
     return "$" + "".join("['" + k.replace("'", "\\'") + "']" for k in keys)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.functions.json import is_json_object, is_number, parse_json
+from claimflow.functions.json import is_json_object, is_number, number_text, parse_json
 
 UNKNOWN = "Unknown"
 
@@ -23,18 +23,17 @@ def decode_articles(messages: DataFrame, keep: tuple[str, ...] = ("partition", "
     """Decode message values into ``title`` and ``content``.
 
     The value is UTF-8 JSON; only an object counts.  Keys are matched exactly
-    (``Title`` is not ``title``), a non-string scalar becomes its JSON text (all digits are kept, but for zeros at the end of a fraction),
-    and malformed, non-object, null or empty values give null fields with
+    (``Title`` is not ``title``), a non-string scalar becomes its JSON text
+    with every digit, and malformed, non-object, null or empty values give null fields with
     ``valid`` false.  Text is kept byte for byte.
     """
     text = F.col("value").cast("string")
     staged = messages.select(*keep, text.alias("_text"), parse_json(text).alias("_v"))
     valid = is_json_object(F.col("_text"), F.col("_v"))
-    written = F.from_json("_text", "title string, content string")
 
     def field(name: str) -> Column:
         number = is_number(F.try_variant_get("_v", f"$.{name}", "variant"))
-        return F.when(number, written[name]).otherwise(F.try_variant_get("_v", f"$.{name}", "string"))
+        return F.when(number, number_text(F.col("_text"), name)).otherwise(F.try_variant_get("_v", f"$.{name}", "string"))
 
     return compute_once(
         staged,

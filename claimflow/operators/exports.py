@@ -20,19 +20,23 @@ NO_TITLE, NO_CONTENT, UNKNOWN = "No Title", "No Content", "Unknown"
 
 
 def parse_exports(exports: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Each export with ``parsed``, ``valid``, ``n_hits``, ``took`` and its ``hits``."""
-    staged = exports.select("export_id", "index_name", *keep, js.parse_json(F.col("body")).alias("_v"))
-    hits = js.get_field(F.col("_v"), "response", "hits", "hits", dtype="array<variant>")
-    took = js.get_field(F.col("_v"), "response", "took")
-    valid = hits.isNotNull()
+    """Each export with ``parsed``, ``valid``, ``n_hits``, ``took`` and its ``hits``, each as JSON text.
+
+    Only the list is cut into hits here, so an export may be larger than the
+    parser of single hits allows.
+    """
+    document = js.read_document(F.col("body"), "response struct<took:bigint,hits:struct<hits:array<string>>>")
+    staged = exports.select("export_id", "index_name", *keep, js.is_document(F.col("body")).alias("parsed"), document["response"].alias("_r"))
+    hits = F.col("_r.hits.hits")
+    valid = F.col("parsed") & hits.isNotNull()
     return staged.select(
         "export_id",
         "index_name",
         *keep,
-        F.col("_v").isNotNull().alias("parsed"),
+        "parsed",
         valid.alias("valid"),
         F.when(valid, F.size(hits)).cast("int").alias("n_hits"),
-        F.when(js.is_integral(took), F.try_variant_get(took, "$", "bigint")).alias("took"),
+        F.when(F.col("parsed"), F.col("_r.took")).alias("took"),
         hits.alias("hits"),
     )
 
@@ -41,9 +45,8 @@ def flatten_hits(
     parsed: DataFrame, index_default: str = "unknown_index", id_default: str = "unknown_id", keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """One row per hit of each valid export, with the raw ``fields`` variant."""
-    rows = parsed.where("valid").select(
-        "export_id", "index_name", *keep, F.posexplode("hits").alias("pos", "hit")
-    )
+    cut = parsed.where("valid").select("export_id", "index_name", *keep, F.posexplode("hits").alias("pos", "hit"))
+    rows = cut.withColumn("hit", F.try_parse_json("hit"))
     fields = js.get_field(F.col("hit"), "fields")
     raw_index = js.get_field(F.col("hit"), "_index", dtype="string")
     raw_id = js.get_field(F.col("hit"), "_id", dtype="string")

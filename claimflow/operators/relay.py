@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.functions.json import is_json_object, parse_json
+from claimflow.functions.json import is_json_object, parse_json, tag_numbers, untag_numbers
 from claimflow.operators.articles import compute_once
 
 DROPPED_KEYS = ("@version", "host")
@@ -15,10 +15,10 @@ def clean_events(messages: DataFrame, drop: tuple[str, ...] = DROPPED_KEYS) -> D
     """Decode each value and remove the top-level ``drop`` keys.
 
     Nested keys of the same names stay; every other value keeps its type and
-    nesting.  ``valid`` is false for values that are not JSON objects.
+    nesting, and numbers keep every digit.  ``valid`` is false for values that are not JSON objects.
     """
     text = F.col("value").cast("string")
-    staged = messages.select("partition", "offset", text.alias("_text"), parse_json(text).alias("_v"))
+    staged = messages.select("partition", "offset", text.alias("_text"), parse_json(tag_numbers(text)).alias("_v"))
     valid = is_json_object(F.col("_text"), F.col("_v"))
     obj = F.try_variant_get(F.col("_v"), "$", "map<string,variant>")
     kept = F.map_filter(obj, lambda k, v: ~k.isin(*drop))
@@ -26,6 +26,6 @@ def clean_events(messages: DataFrame, drop: tuple[str, ...] = DROPPED_KEYS) -> D
         staged,
         ("partition", "offset"),
         valid=valid,
-        event=F.when(valid, F.to_json(kept)),
+        event=F.when(valid, untag_numbers(F.to_json(kept))),
         n_keys=F.when(valid, F.size(kept)).cast("int"),
     )
