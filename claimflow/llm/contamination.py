@@ -64,8 +64,8 @@ def contaminated_passages(docs: DataFrame, items: DataFrame, size: int = 3, leas
     Returns ``doc_id, item_id, score, first_word, last_word, passage`` with the
     best passage for each document and item. The score is the alignment's share
     of the score of a perfect copy, ``least`` or more. Seeds are all of an item's
-    runs of ``size`` words, however often documents repeat them. Shorter or null
-    items, null texts and rows without an id have no result; rows that repeat an
+    runs of ``size`` words, however often documents repeat them; two different ones
+    must match, or the only one of an item such as "ha ha ha ha". Shorter or null items, null texts and rows without an id have no result; rows that repeat an
     id count as one.
     """
     spark = docs.sparkSession
@@ -76,13 +76,16 @@ def contaminated_passages(docs: DataFrame, items: DataFrame, size: int = 3, leas
     passed[bytes_["byte"].to_numpy()] = bytes_["bits"].to_numpy()
     places = stored(_spot_seeds(docs, "doc_id", size, spark.sparkContext.broadcast(passed)), "places")
 
-    whole = seeds.groupBy("item_id").agg(F.count("*").alias("seeds"))
-    sought = seeds.join(whole, "item_id").select("seed", "item_id", "seeds", F.col("place").alias("item_place"))
+    whole = seeds.groupBy("item_id").agg(F.count("*").alias("seeds"), F.countDistinct("seed").alias("kinds"))
+    sought = seeds.join(whole, "item_id").select("seed", "item_id", "seeds", "kinds", F.col("place").alias("item_place"))
     # Where the item would start in the document; the hits of one copy agree but for inserted and removed words.
     hits = places.join(sought, "seed").withColumn("start", F.col("place") - F.col("item_place"))
-    band = F.floor(F.col("start") / (F.col("seeds") + size))
-    spots = hits.groupBy("doc_id", "item_id", band.alias("band")).agg(F.min("start").alias("low"), F.max("start").alias("high"), F.countDistinct("seed").alias("found"))
-    spots = stored(spots.where("found > 1").drop("found", "band"), "spots")
+    # Two sets of bands, half a band apart, so that the hits of one copy share a band of one set at least.
+    halves = F.floor(2 * F.col("start") / (F.col("seeds") + size))
+    band = F.explode(F.array(halves, halves + 1))  # a band is two halves, named by the later one
+    hits = hits.select("*", band.alias("band"))
+    spots = hits.groupBy("doc_id", "item_id", "band").agg(F.min("start").alias("low"), F.max("start").alias("high"), F.countDistinct("seed").alias("found"), F.first("kinds").alias("kinds"))
+    spots = stored(spots.where("found >= least(2, kinds)").select("doc_id", "item_id", "low", "high").distinct(), "spots")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):

@@ -21,9 +21,9 @@ from claimflow.llm.words import ASCII_BREAKS, Words, pieces, split_words
 
 #: First code point of each range and its script; what lies outside has none.
 SCRIPTS = [
-    (0x41, "Latin"), (0x5B, ""), (0x61, "Latin"), (0x7B, ""), (0xC0, "Latin"), (0x250, ""),
-    (0x370, "Greek"), (0x400, "Cyrillic"), (0x530, "Armenian"), (0x590, "Hebrew"), (0x600, "Arabic"), (0x780, ""),
-    (0x900, "Devanagari"), (0x980, "Bengali"), (0xA00, ""), (0xB80, "Tamil"), (0xC00, ""), (0xE00, "Thai"), (0xE80, ""),
+    (0x41, "Latin"), (0x5B, ""), (0x61, "Latin"), (0x7B, ""), (0xC0, "Latin"), (0xD7, ""), (0xD8, "Latin"), (0xF7, ""), (0xF8, "Latin"), (0x250, ""),
+    (0x370, "Greek"), (0x400, "Cyrillic"), (0x530, "Armenian"), (0x590, "Hebrew"), (0x600, "Arabic"), (0x660, ""), (0x66E, "Arabic"), (0x6F0, ""), (0x6FA, "Arabic"), (0x780, ""),
+    (0x900, "Devanagari"), (0x964, ""), (0x970, "Devanagari"), (0x980, "Bengali"), (0x9E6, ""), (0x9F0, "Bengali"), (0xA00, ""), (0xB80, "Tamil"), (0xC00, ""), (0xE00, "Thai"), (0xE80, ""),
     (0x10A0, "Georgian"), (0x1100, "Hangul"), (0x1200, ""), (0x1E00, "Latin"), (0x1F00, "Greek"), (0x2000, ""),
     (0x3040, "Kana"), (0x3100, ""), (0x3400, "Han"), (0xA000, ""), (0xAC00, "Hangul"), (0xD7B0, ""),
 ]
@@ -37,12 +37,18 @@ _RESULT = "lang_pred string, score double, spans array<struct<lang: string, star
 
 
 def scripts(words: Words) -> np.ndarray:
-    """The script of each word, told by its first character, as a place in the sorted script names."""
-    data = np.concatenate((words.data, np.zeros(3, np.uint8))).astype(np.int64)
-    a, b, c = (data[words.starts + k] for k in range(3))
-    code = np.where(a < 0x80, a, np.where(a < 0xE0, (a & 31) << 6 | b & 63, np.where(a < 0xF0, (a & 15) << 12 | (b & 63) << 6 | c & 63, 0)))
-    at = np.searchsorted(_STARTS, code, "right") - 1
-    return np.where(at < 0, 0, _SCRIPT[at])
+    """The script of each word, told by its first letter, as a place in the sorted script names."""
+    data = np.concatenate((words.data, np.zeros(3, np.uint8)))
+    out, rest, place = np.zeros(len(words.starts), np.int64), np.arange(len(words.starts)), words.starts
+    while len(rest):
+        a, b, c = (data[place + k].astype(np.int64) for k in range(3))
+        code = np.where(a < 0x80, a, np.where(a < 0xE0, (a & 31) << 6 | b & 63, np.where(a < 0xF0, (a & 15) << 12 | (b & 63) << 6 | c & 63, 0)))
+        at = np.searchsorted(_STARTS, code, "right") - 1
+        out[rest] = np.where(at < 0, 0, _SCRIPT[at])
+        place = place + 1 + (a >= 0xC0) + (a >= 0xE0) + (a >= 0xF0)
+        left = (out[rest] == 0) & (place < words.ends[rest])
+        rest, place = rest[left], place[left]
+    return out
 
 
 def byte_runs(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -134,12 +140,12 @@ def label_texts(column: pa.Array, profiles: Profiles, penalty: float = 12.0) ->
     spans = [{"lang": profiles.languages[k], "start": a, "end": b} for k, a, b in zip(label[change].tolist(), (begun[words.starts[change]] - zero).tolist(), (begun[words.ends[last]] - zero).tolist(), strict=True)]
     out = []
     for k, own in enumerate(share):
-        if own.sum() > 0:
+        if not any(c.isalpha() for c in column[k].as_py() or ""):
+            out.append((UNKNOWN, 0.0, []))
+        elif own.sum() > 0:
             out.append((profiles.languages[int(own.argmax())], float(own.max() / own.sum()), spans[first_span[k] : first_span[k + 1]]))
-        elif any(c.isalpha() for c in column[k].as_py() or ""):
-            out.append((profiles.languages[0], 0.0, []))
         else:
-            out.append((UNKNOWN, 0.0, []))
+            out.append((profiles.languages[0], 0.0, []))
     return out
 
 

@@ -33,7 +33,7 @@ from claimflow.llm.tokens import encoder
 from claimflow.llm.words import pieces
 
 _HEAD, _SUM, _ID = 12, 4, 8  # bytes of a length and its checksum, of a checksum, of a document id
-_FILES = "path string, first_id long, records long, tokens long, width int"
+_FILES = "path string, first_id long, number int, records long, tokens long, width int"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long, ids array<int>"
 
 
@@ -74,7 +74,7 @@ def write_records(docs: DataFrame, tokenizer: str, end_id: int, file_bytes: int
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
-        encode, index, parts, written, first_tokens = encoder(tokenizer), [], [], 0, 0
+        encode, index, parts, written, first_tokens, number = encoder(tokenizer), [], [], 0, 0, 0
 
         def finish() -> pa.RecordBatch:
             name = f"{root}/{uuid.uuid4().hex}"
@@ -83,8 +83,8 @@ def write_records(docs: DataFrame, tokenizer: str, end_id: int, file_bytes: int
                     out.write(part)
             with store.open_output_stream(f"{name}.index") as out:
                 out.write(np.array(index, "<i8").tobytes())
-            row = {"path": f"{folder}/{name.rsplit('/', 1)[1]}", "first_id": index[0][0], "records": len(index), "tokens": first_tokens, "width": encode.width.itemsize}
-            return pa.RecordBatch.from_pylist([row], schema=pa.schema([("path", pa.string()), ("first_id", pa.int64()), ("records", pa.int64()), ("tokens", pa.int64()), ("width", pa.int32())]))
+            row = {"path": f"{folder}/{name.rsplit('/', 1)[1]}", "first_id": index[0][0], "number": number, "records": len(index), "tokens": first_tokens, "width": encode.width.itemsize}
+            return pa.RecordBatch.from_pylist([row], schema=pa.schema([("path", pa.string()), ("first_id", pa.int64()), ("number", pa.int32()), ("records", pa.int64()), ("tokens", pa.int64()), ("width", pa.int32())]))
 
         end = np.array([end_id], encode.width).tobytes()
         for batch in pieces(batches):
@@ -97,14 +97,14 @@ def write_records(docs: DataFrame, tokenizer: str, end_id: int, file_bytes: int
                 first_tokens += stop - start + 1
                 if written >= file_bytes:
                     yield finish()
-                    index, parts, written, first_tokens = [], [], 0, 0
+                    index, parts, written, first_tokens, number = [], [], 0, 0, number + 1
         if index:
             yield finish()
 
     rows = docs.select("doc_id", "text").where("doc_id is not null")
     files = stored(rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(write, _FILES), "files")
-    # A row for each file: few, and they need one order.
-    before = Window.orderBy("first_id", "path").rowsBetween(Window.unboundedPreceding, -1)
+    # A row for each file: few, and they need one order. All files that one id fills are from one task, which numbers them.
+    before = Window.orderBy("first_id", "number").rowsBetween(Window.unboundedPreceding, -1)
     return files.withColumn("start", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
 
 

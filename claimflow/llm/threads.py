@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from claimflow.llm.tables import stored
 from claimflow.llm.words import pieces
 
-#: Quote marks before a line, and a line that only introduces a quote.
+#: Quote marks before a line, a line that may introduce a quote that follows, and one that says so itself.
 QUOTE_MARKS = re.compile(r"((?:\s{0,3}>)*)\s?", re.ASCII)
 INTRODUCTION = re.compile(r"\s*(On|Am|Le|El)\b.*:\s*$")
+WROTE = re.compile(r"\s*(On|Am|Le|El)\b.*\b(wrote|schrieb|écrit|escribió)\b.*:\s*$")
 _SPANS = 200  # of message ids, so that a passage that many messages repeat is spread over tasks
 _MARKS = "array<struct<level: int, length: int, depth: int, key: long>>"
 
@@ -42,11 +43,14 @@ def read_message(text: str | None) -> tuple[str, list[tuple[int, int, int, int]]
     and one together with the whole text of the next 1, 2, ... levels below,
     which a reply carries one level deeper. Keys are ``level, length, depth, key``.
     """
-    own, levels, previous = [], {}, None
-    for line in re.split("\r\n?|\n", text or ""):
+    own, levels, previous, lines, deeper = [], {}, None, [], 0
+    for line in reversed(re.split("\r\n?|\n", text or "")):
         marks = QUOTE_MARKS.match(line)
         level, line = marks[1].count(">"), line[marks.end() :]
-        if INTRODUCTION.match(line):
+        lines.append((level, line, deeper > level))
+        deeper = level if line.strip() else deeper
+    for level, line, quoting in reversed(lines):
+        if (INTRODUCTION if quoting else WROTE).match(line):
             previous = None
             continue
         if level == 0:
