@@ -30,10 +30,13 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of similar ones."""
+    """Keep one document of each group of similar ones: the one with the smallest id, or the smallest of its rows."""
     groups = similar.similar_documents(docs)
     dropped = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(COLUMNS)
+    kept = docs.join(dropped, "doc_id", "left_anti").select(COLUMNS)
+    repeated = docs.groupBy("doc_id").count().where("doc_id is not null and count > 1").select("doc_id")
+    first = kept.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct(COLUMNS[1:])).alias("row"))
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(first.select("doc_id", "row.*")).select(COLUMNS)
 
 
 def without_test_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
