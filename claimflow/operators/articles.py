@@ -102,6 +102,23 @@ def merge_states(*states: DataFrame) -> DataFrame:
     )
 
 
+_ORDER = "struct<timestamp:timestamp,partition:int,offset:bigint>"
+STATE = f"title string, content string, last_order {_ORDER}, first_order {_ORDER}, version bigint"
+RATED_STATE = f"{STATE}, fake_news_rating string, batch_id int"
+
+
+def merge_rated_states(rows: DataFrame) -> DataFrame:
+    """``merge_states`` for rows of ``RATED_STATE``: a title's rating is that of its last batch."""
+    return rows.groupBy("title").agg(
+        F.max_by("content", "last_order").alias("content"),
+        F.max("last_order").alias("last_order"),
+        F.min("first_order").alias("first_order"),
+        F.sum("version").alias("version"),
+        F.max_by("fake_news_rating", "batch_id").alias("fake_news_rating"),
+        F.max("batch_id").alias("batch_id"),
+    )
+
+
 def latest_by_title(articles: DataFrame) -> DataFrame:
     """The last message per exact title, with its write count and first time."""
     return title_state(articles).select(
