@@ -83,6 +83,19 @@ def first_rating(responses: DataFrame) -> DataFrame:
     )
 
 
+def answer_order(responses: DataFrame) -> DataFrame:
+    """When each query's claim response was fetched: ``query, answered`` (time, then response id)."""
+    good = with_ok(responses).where("ok and query is not null")
+    return good.groupBy("query").agg(F.max(F.struct("fetched_at", "response_id")).alias("answered"))
+
+
+def rated_claims(responses: DataFrame) -> DataFrame:
+    """Every claim of every good reply: ``claim, rating`` (of its first review), ``seen`` (its place in time)."""
+    good = with_ok(responses).where("ok").select("fetched_at", "response_id", F.posexplode(claims_of(F.col("body"))).alias("pos", "c"))
+    rating = F.get(F.col("c.claimReview"), 0)["textualRating"]
+    return good.select(F.col("c.text").alias("claim"), rating.alias("rating"), F.struct("fetched_at", "response_id", "pos").alias("seen"))
+
+
 def _runs(rows: DataFrame, *keys: str) -> DataFrame:
     """Join neighbours of equal rating, in order of ``first`` within ``keys``, and number the results."""
     order = Window.partitionBy(*keys).orderBy("first")

@@ -26,6 +26,11 @@ def content_documents(articles: DataFrame) -> DataFrame:
     return with_content(articles).groupBy("content").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
+def one_lemma_each(forms: DataFrame) -> DataFrame:
+    """The dictionary with one lemma for each form: of several the smallest."""
+    return forms.where("form is not null").groupBy("form").agg(F.min("lemma").alias("lemma"))
+
+
 def lemma_column(forms: DataFrame) -> tx.LemmaLookup | None:
     """An inlined form->lemma lookup for a dictionary of checked, bounded size.
 
@@ -56,6 +61,7 @@ def lemmatize_by_join(docs: DataFrame, key: str, tokens: str, forms: DataFrame,
 
 def with_bigrams(df: DataFrame, forms: DataFrame, text_col: str = "content", out: str = "bigrams") -> DataFrame:
     """Add the lemma bigrams of ``text_col``."""
+    forms = one_lemma_each(forms)
     lemmas = lemma_column(forms)
     if lemmas is not None:
         staged = df.withColumn("_lemmas", tx.lemma_tokens(F.col(text_col), lemmas))

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimflow.config import new_run_dir
 from claimflow.functions.verdicts import verdict
 from claimflow.operators import articles as art
 from claimflow.operators import claims as cl
+from claimflow.operators import corrections as co
 from claimflow.sources.tables import read_table
 
 
@@ -50,8 +52,16 @@ def rating_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Title and content of every article message, flagging non-object values."""
-    return decoded_articles(spark, data_dir)
+    """Title and content of every article message, flagging values that are not JSON objects.
+
+    These values are also written apart, with their place in the topic.
+    """
+    root = new_run_dir(spark, "decoded-articles")
+    decoded = art.decode_articles(read_table(spark, data_dir, "article_messages"), keep=("partition", "offset", "timestamp", "value"))
+    decoded.withColumn("value", F.when(~F.col("valid"), F.col("value"))).write.parquet(f"{root}/decoded")
+    stored = spark.read.parquet(f"{root}/decoded")
+    stored.where("not valid").select("partition", "offset", "timestamp", "value").write.parquet(f"{root}/rejected")
+    return stored.drop("value")
 
 
 def articles_with_content(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +106,27 @@ def rating_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def outdated_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Results requests whose reader was shown a verdict that fact-checkers have changed since."""
+    asked = read_table(spark, data_dir, "headline_requests").where("kind = 'results' and title != ''")
+    return co.outdated_answers(asked, cl.rating_history(responses(spark, data_dir)))
+
+
+def merge_title_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating table with headlines merged that differ only in case, spacing or punctuation.
+
+    Also writes which merged title each stored title went to.
+    """
+    replies = responses(spark, data_dir)
+    state = art.title_state(decoded_articles(spark, data_dir))
+    ratings = cl.first_rating(replies).join(cl.answer_order(replies), "query", "left").withColumnsRenamed({"query": "title", "rating": "fake_news_rating"})
+    rated = state.join(ratings, "title", "left").withColumn("fake_news_rating", F.coalesce("fake_news_rating", F.lit(art.UNKNOWN)))
+    root = new_run_dir(spark, "title-variants")
+    co.name_variants(rated).write.parquet(f"{root}/titles")
+    co.merge_variants(spark.read.parquet(f"{root}/titles")).write.parquet(f"{root}/merged")
+    return spark.read.parquet(f"{root}/merged")
+
+
 def verdict_counts(table: DataFrame) -> DataFrame:
     """Titles per verdict with their share of all titles."""
     counts = table.groupBy(verdict(F.col("fake_news_rating")).alias("verdict")).agg(

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimflow.operators import corrections as co
 from claimflow.operators import reports as rp
+from claimflow.operators.text import with_bigrams
 from claimflow.plans.exports import topic_record_rows
 from claimflow.plans.ratings import rating_table
-from claimflow.sources.tables import read_table
+from claimflow.sources.tables import read_table, spread
 
 
 def top_submitted_titles(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
@@ -41,6 +43,15 @@ def topic_weight_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.histogram(topic_record_rows(spark, data_dir), 0.1)
 
 
+def false_story_bigrams(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
+    """The bigrams that most set articles rated false apart from other rated articles."""
+    rated = rating_table(spark, data_dir).where("fake_news_rating != 'Unknown' and content != ''")
+    marked = rated.select("content", F.lower("fake_news_rating").contains("false").alias("is_false"))
+    documents = with_bigrams(spread(marked, ("content",)), read_table(spark, data_dir, "lemma_forms")).select("is_false", "bigrams").persist()
+    best = co.telling_terms(documents, "bigrams", "is_false", n)
+    return best.withColumnsRenamed({"term": "bigram", "n_marked": "n_false"})
+
+
 def publisher_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews per fact-check publisher and verdict, over all good replies.
 

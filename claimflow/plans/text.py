@@ -13,7 +13,7 @@ from claimflow.sources.tables import read_table
 
 
 def lemma_forms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "lemma_forms")
+    return tops.one_lemma_each(read_table(spark, data_dir, "lemma_forms"))
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
