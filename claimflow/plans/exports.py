@@ -66,6 +66,15 @@ def _report_invalid(spark: SparkSession, parsed: DataFrame, name: str) -> None:
     parsed.where(~F.col("valid")).select("export_id", "index_name", "parsed").write.mode("errorifexists").parquet(out)
 
 
+def _written(spark: SparkSession, lines: DataFrame, name: str) -> DataFrame:
+    """Store rows with their bulk lines once, write the bulk files from there, and return the stored rows."""
+    root = new_run_dir(spark, name)
+    lines.write.parquet(f"{root}/rows")
+    stored = spark.read.parquet(f"{root}/rows")
+    bk.write_bulk(stored, f"{root}/bulk")
+    return stored
+
+
 def rating_export_to_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating-index exports as bulk action and document lines, also written as files."""
     parsed = _of_index(parsed_exports(spark, data_dir), ex.RATING_INDEX)
@@ -76,8 +85,7 @@ def rating_export_to_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
         ex.action_line(F.col("_index"), F.col("_id")).alias("action_line"),
         ex.doc_line(F.col("title"), F.col("content"), F.col("fake_news_rating")).alias("doc_line"),
     )
-    bk.write_bulk(lines, new_run_dir(spark, "rating-bulk"))
-    return lines
+    return _written(spark, lines, "rating-bulk")
 
 
 def topic_export_to_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +103,7 @@ def topic_export_to_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("title"), F.col("content"), F.col("bigrams"), F.col("topic0").alias("topicDistribution")
         ).alias("doc_line"),
     )
-    bk.write_bulk(lines, new_run_dir(spark, "topic-bulk"))
-    return lines
+    return _written(spark, lines, "topic-bulk")
 
 
 def combined_export_to_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,15 +113,12 @@ def combined_export_to_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
     recs = ex.topic_records(ex.flatten_hits(parsed, "unknown-index", "unknown-id"))
     out = recs.select(
         "export_id", "pos", "_index", "_id", "title", "content", "bigrams", "topicDistribution", "fake_news_rating",
+        ex.action_line(F.col("_index"), F.col("_id")).alias("action_line"),
         ex.doc_line(
             F.col("title"), F.col("content"), F.col("bigrams"), F.col("topicDistribution"), F.col("fake_news_rating")
         ).alias("doc_line"),
     )
-    bk.write_bulk(
-        out.select(ex.action_line(F.col("_index"), F.col("_id")).alias("action_line"), "doc_line"),
-        new_run_dir(spark, "combined-bulk"),
-    )
-    return out
+    return _written(spark, out, "combined-bulk").drop("action_line")
 
 
 def reconcile_rating_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,14 +151,14 @@ def bulk_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents imported from bulk files, the last one per (_index, _id).
 
     Broken lines are quarantined and the import is written as one table per
-    index (partitioned by ``_index``).
+    index (a folder for each).
     """
     checked = checked_pairs(spark, data_dir)
     root = new_run_dir(spark, "bulk-import")
     bk.rejected_pairs(checked).write.mode("errorifexists").parquet(f"{root}/rejected")
     imported = bk.import_pairs(checked)
-    imported.write.mode("errorifexists").partitionBy("_index").parquet(f"{root}/tables")
-    return imported
+    imported.withColumn("index", F.col("_index")).write.mode("errorifexists").partitionBy("index").parquet(f"{root}/tables")
+    return spark.read.schema(imported.schema).parquet(f"{root}/tables")
 
 
 def rating_table_lines(table: DataFrame) -> DataFrame:
@@ -169,8 +173,7 @@ def rating_table_lines(table: DataFrame) -> DataFrame:
 def rating_table_to_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating table as bulk lines, also written as capped-size files."""
     lines = rating_table_lines(rating_table(spark, data_dir))
-    bk.write_bulk(lines, new_run_dir(spark, "rating-table-bulk"))
-    return lines
+    return _written(spark, lines, "rating-table-bulk")
 
 
 def bulk_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

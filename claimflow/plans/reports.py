@@ -90,5 +90,5 @@ def daily_verdict_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         decoded_articles(spark, data_dir), cl.first_rating(read_table(spark, data_dir, "claim_responses"))
     )
     return rated.groupBy(
-        F.to_date("timestamp").alias("day"), verdict(F.col("fake_news_rating")).alias("verdict")
+        F.to_date(F.date_format(F.to_utc_timestamp("timestamp", F.current_timezone()), "yyyy-MM-dd")).alias("day"), verdict(F.col("fake_news_rating")).alias("verdict")
     ).agg(F.count(F.lit(1)).alias("n"))
