@@ -119,6 +119,15 @@ def merge_rated_states(rows: DataFrame) -> DataFrame:
     )
 
 
+def new_ratings(ratings: DataFrame, batch_id: int) -> DataFrame:
+    """Rows of ``RATED_STATE`` that change a title's rating and nothing else, from ``title, fake_news_rating``."""
+    order = F.lit(None).cast(_ORDER)
+    return ratings.select(
+        "title", F.lit(None).cast("string").alias("content"), order.alias("last_order"), order.alias("first_order"),
+        F.lit(0).cast("bigint").alias("version"), "fake_news_rating", F.lit(batch_id).alias("batch_id"),
+    )
+
+
 def latest_by_title(articles: DataFrame) -> DataFrame:
     """The last message per exact title, with its write count and first time."""
     return title_state(articles).select(

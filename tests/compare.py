@@ -10,11 +10,11 @@ import os
 
 import duckdb
 
-PLAN_MODULES = ("ratings", "text", "search", "exports", "reports", "models", "streams")
+PLAN_MODULES = ("ratings", "text", "search", "exports", "reports", "models", "streams", "service")
 JSON_COLUMNS = {"event", "fields", "doc", "action_line", "doc_line"}
 TABLES = (
     "article_messages", "relay_messages", "headline_requests", "claim_responses",
-    "index_exports", "bulk_files", "article_labels", "lemma_forms",
+    "index_exports", "bulk_files", "article_labels", "lemma_forms", "recorded_replies",
 )
 
 
