@@ -6,6 +6,7 @@ from bisect import bisect_right
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from itertools import accumulate, product
+from math import ceil
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel
@@ -13,6 +14,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A partition of training rows holds about this many, or more where task slots are few.
+PARTITION_ROWS = 10_000
+# A fit is many short Spark jobs, so cross-validation runs this many at a time.
+FITS = 8
+
 
 def training_rows(labels: DataFrame, table: DataFrame) -> DataFrame:
     """Labelled titles found exactly in the rating table, with their stored content.
@@ -31,6 +37,16 @@ def logistic_regression(features_col: str = "features", reg_param: float = 0.0)
     )
 
 
+def in_few_partitions(train: DataFrame, rows: int, fits: int = 1) -> DataFrame:
+    """Deal about ``rows`` training rows evenly to a few partitions, enough for ``fits`` at a time to fill the task slots.
+
+    Each iteration of a fit moves a gradient as long as the vocabulary out of every
+    partition, so what a fit moves depends on their number alone.
+    """
+    slots = train.sparkSession.sparkContext.defaultParallelism
+    return train.repartition(min(ceil(slots / fits), 1 + rows // (PARTITION_ROWS * fits)))
+
+
 def fit_classifier(train: DataFrame, reg_param: float = 0.0) -> LogisticRegressionModel:
     return logistic_regression(reg_param=reg_param).fit(train)
 
@@ -68,10 +84,10 @@ def with_folds(train: DataFrame, folds: int = 5) -> DataFrame:
     return train.join(train.sparkSession.createDataFrame(fold, "content string, fold int"), "content")
 
 
-def cross_validate(train: DataFrame, strengths: tuple[float, ...], folds: int = 5, parallel: int = 8) -> DataFrame:
+def cross_validate(train: DataFrame, strengths: tuple[float, ...], folds: int = 5, parallel: int = FITS) -> DataFrame:
     """Per penalty strength: rows predicted by a model of the other folds, and the share that is right.
 
-    A fit is many short Spark jobs, so ``parallel`` models are fit at a time.
+    ``parallel`` models are fit at a time.
     """
 
     def predicted(strength: float, k: int) -> DataFrame:

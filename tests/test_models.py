@@ -86,3 +86,13 @@ def test_saved_classifier_predicts_the_same(spark):
     again, words = clf.load_classifier(path)
     expected, got = (clf.score(m, v.transform(rows)).select("probability").collect() for m, v in ((model, vectorizer), (again, words)))
     assert got == expected
+
+
+def test_training_rows_lie_in_few_even_partitions(spark):
+    slots = spark.sparkContext.defaultParallelism
+    rows = spark.range(1000, numPartitions=200)
+    few = clf.in_few_partitions(rows, 1000)
+    assert few.rdd.getNumPartitions() == 1 and few.distinct().count() == 1000
+    sizes = clf.in_few_partitions(rows, 10**9).rdd.glom().map(len).collect()
+    assert len(sizes) == slots and sum(sizes) == 1000 and min(sizes) > 0
+    assert clf.in_few_partitions(rows, 10**9, fits=slots).rdd.getNumPartitions() == 1
