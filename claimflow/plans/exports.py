@@ -158,7 +158,7 @@ def bulk_import(spark: SparkSession, data_dir: str) -> DataFrame:
     bk.rejected_pairs(checked).write.mode("errorifexists").parquet(f"{root}/rejected")
     imported = bk.import_pairs(checked)
     imported.withColumn("index", F.col("_index")).write.mode("errorifexists").partitionBy("index").parquet(f"{root}/tables")
-    return spark.read.schema(imported.schema).parquet(f"{root}/tables")
+    return spark.read.schema(imported.schema).parquet(f"{root}/tables").drop("index")  # the folder's name
 
 
 def rating_table_lines(table: DataFrame) -> DataFrame:
