@@ -32,18 +32,19 @@ def fold(doc_id: str | Column, folds: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary") if isinstance(doc_id, str) else doc_id) % folds
 
 
+def learnable(labels: DataFrame, label: str, folds: int, held_out: int) -> DataFrame:
+    """``doc_id, label`` of every label outside the fold ``held_out``. Null ids and labels are left out."""
+    found = labels.select("doc_id", F.col(label).alias("label"))
+    return found.where(F.col("label").isNotNull() & (fold("doc_id", folds) != held_out))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, folds: int, held_out: int, limit: int) -> DataFrame:
     """Whole texts of at most ``limit`` labelled documents outside the fold ``held_out``.
 
     Which ones depends on a hash of their ids. ``limit`` bounds what is sent to
     every task. Columns: ``text, label``. Null ids, texts and labels are left out.
     """
-    chosen = (
-        labels.select("doc_id", F.col(label).alias("label"))
-        .where(F.col("label").isNotNull() & (fold("doc_id", folds) != held_out))
-        .orderBy(F.xxhash64("doc_id"), "label")
-        .limit(limit)
-    )
+    chosen = learnable(labels, label, folds, held_out).orderBy(F.xxhash64("doc_id"), "label").limit(limit)
     texts = docs.select("doc_id", "text").where("text is not null")
     return texts.join(F.broadcast(chosen), "doc_id").select("text", "label")
 

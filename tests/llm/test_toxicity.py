@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from claimflow.llm.toxicity import FUNCTION_WORDS, WIDTHS, Network, language_thresholds, unseen_logits, word_codes
+from claimflow.llm.toxicity import FUNCTION_WORDS, WIDTHS, Network, best_threshold, language_thresholds, score_toxicity, train_toxicity, unseen_logits, word_codes
 
 
 def test_table_lookup_equals_a_plain_convolution():
@@ -43,3 +43,22 @@ def test_every_text_is_scored_by_a_network_that_did_not_see_it():
     logits = unseen_logits(texts, labels, 4)
     assert logits[labels == 1].min() > logits[labels == 0].max()
     assert unseen_logits([], np.zeros(0), 4).size == 0
+
+
+def test_every_labelled_text_is_learned_from(spark):
+    """Each of 60 made-up insults stands in few texts, so no share of the texts knows them all."""
+    rng = np.random.default_rng(4)
+    rows = []
+    for k in range(1500):
+        toxic = k % 3 == 0
+        words = [f"plain{x}" for x in rng.integers(0, 40, 12)] + [f"insult{k // 3 % 60}"] * toxic
+        rows.append((k, " ".join(rng.permutation(words)), int(toxic)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scored = score_toxicity(table, train_toxicity(table, table, share=150)).join(table, "doc_id")
+    assert scored.where("predicted != toxic").count() <= 15
+    assert scored.where("held_out and toxic = 1 and predicted = 1").count() >= 0.9 * scored.where("held_out and toxic = 1").count()
+
+
+def test_counted_logits_give_the_same_threshold():
+    logits, labels = np.array([3.0, 3, 2, 2, 1, 0]), np.array([1.0, 1, 1, 1, 0, 0])
+    assert best_threshold(np.array([3.0, 2, 1, 0]), np.array([2.0, 2, 0, 0]), np.array([2, 2, 1, 1])) == best_threshold(logits, labels) == 1.5
