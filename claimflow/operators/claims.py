@@ -7,7 +7,7 @@ object.  A title's claim response is its latest good reply by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflow.functions.json import is_json_object, parse_json
@@ -51,17 +51,18 @@ def parse_claim_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def latest_responses(responses: DataFrame) -> DataFrame:
-    """One row per distinct query: ``has_ok`` and the body of its latest good reply.
+def latest_responses(responses: DataFrame, **taken: Column) -> DataFrame:
+    """One row per distinct query: ``has_ok`` and what is ``taken`` of its latest good reply, else its body.
 
     ``max_by`` aggregates partially in every task, so a query fetched very
-    many times costs no more than any other.
+    many times costs no more than any other. A job that needs little of the
+    bodies takes it here, so that they aren't moved.
     """
     staged = with_ok(responses).where(F.col("query").isNotNull())
     order = F.when(F.col("ok"), F.struct("fetched_at", "response_id"))
     return staged.groupBy("query").agg(
         F.max(F.col("ok")).alias("has_ok"),
-        F.max_by("body", order).alias("body"),
+        *(F.max_by(part, order).alias(name) for name, part in (taken or {"body": F.col("body")}).items()),
     )
 
 
@@ -71,15 +72,12 @@ def first_rating(responses: DataFrame) -> DataFrame:
     Later claims are never consulted; anything missing gives Unknown, while
     an empty rating stays ''.
     """
-    latest = latest_responses(responses)
     first_claim = F.get(claims_of(F.col("body")), 0)
     first_review = F.get(first_claim["claimReview"], 0)
-    return latest.select(
+    return latest_responses(responses, rating=first_review["textualRating"]).select(
         "query",
         F.when(F.col("has_ok"), F.lit("ok")).otherwise(F.lit("error")).alias("status"),
-        F.coalesce(
-            F.when(F.col("has_ok"), first_review["textualRating"]), F.lit(UNKNOWN)
-        ).alias("rating"),
+        F.coalesce(F.when(F.col("has_ok"), F.col("rating")), F.lit(UNKNOWN)).alias("rating"),
     )
 
 
@@ -167,11 +165,9 @@ def rating_verdicts(responses: DataFrame) -> DataFrame:
 
 def first_claim_text(responses: DataFrame) -> DataFrame:
     """Per query with a good reply holding claims: the first claim's text."""
-    latest = latest_responses(responses).where("has_ok")
-    first_claim = F.get(claims_of(F.col("body")), 0)
-    return latest.where(F.size(claims_of(F.col("body"))) > 0).select(
-        "query", F.coalesce(first_claim["text"], F.lit(NO_TEXT)).alias("claim_text")
-    )
+    claims = claims_of(F.col("body"))
+    text = F.when(F.size(claims) > 0, F.coalesce(F.get(claims, 0)["text"], F.lit(NO_TEXT)))
+    return latest_responses(responses, claim_text=text).where("has_ok and claim_text is not null").select("query", "claim_text")
 
 
 def report_claims(responses: DataFrame) -> DataFrame:

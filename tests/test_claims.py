@@ -98,3 +98,20 @@ def test_verdict_order_and_case(spark):
 def test_placeholder_keeps_title(spark):
     df = spark.createDataFrame([(" it's \"x\" ",)], "t string")
     assert df.select(placeholder(F.col("t"))).first()[0] == "⚠ Nessun contenuto disponibile per ' it's \"x\" '."
+
+
+def test_only_what_is_needed_of_a_body_is_moved(spark, capsys):
+    replies = frame(spark, [
+        reply(1, "a", {"claims": [{"text": "old", "claimReview": [review("True")]}]}),
+        reply(2, "a", {"claims": [{"claimReview": [review("False")]}]}, minutes=1),
+        reply(3, "a", "not JSON", minutes=2),
+        reply(4, "b", {"claims": [{"text": "old"}]}),
+        reply(5, "b", {"claims": []}, minutes=1),
+    ])
+    ratings, texts = cl.first_rating(replies), cl.first_claim_text(replies)
+    assert sorted(map(tuple, ratings.collect())) == [("a", "ok", "False"), ("b", "ok", "Unknown")]
+    assert [tuple(r) for r in texts.collect()] == [("a", "N/A")]
+    capsys.readouterr()
+    ratings.explain()
+    texts.explain()
+    assert "max_by(body" not in capsys.readouterr().out
